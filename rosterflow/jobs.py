@@ -11,7 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.months import month_calendar
-from rosterflow.plans import staffing
+from rosterflow.plans import pipelines, staffing
+from rosterflow.session import new_work_dir
+from rosterflow.sources.snapshots import merge_into_snapshot
 from rosterflow.sources.tables import Extracts
 
 # Default report calendar and reference date of the analytics jobs.
@@ -55,3 +57,84 @@ def active_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per appointment and calendar month-end at which it is held."""
     src = Extracts(spark, data_dir)
     return staffing.active_months(src.appointments, src.units, default_calendar(spark))
+
+
+def _publish(spark: SparkSession, df: DataFrame, table: str, target: str | None,
+             insert_only: list[str] | None = None, update_cols: list[str] | None = None) -> DataFrame:
+    """Upsert a conformed table into its keyed snapshot table on row_key and
+    return the table as read back. Without a target the table goes to a fresh
+    folder below the shared checkpoint folder."""
+    path = target or new_work_dir(spark, table)
+    return merge_into_snapshot(df, path, "row_key", insert_only=insert_only, update_cols=update_cols)
+
+
+def person_master(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                  target: str | None = None) -> DataFrame:
+    """Keyed person master, upserted with created_at insert-only."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.person_master(src.persons, src.code_dictionary, src.badges, run_ts)
+    return _publish(spark, df, "person_master", target, insert_only=["created_at"])
+
+
+def appointment_history(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                        target: str | None = None) -> DataFrame:
+    """Keyed appointment table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.appointment_history(src.appointments, src.units, src.badges, run_ts)
+    return _publish(spark, df, "appointment_history", target, insert_only=["created_at"])
+
+
+def rank_history(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                 target: str | None = None) -> DataFrame:
+    """Keyed rank table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.rank_history(src.ranks, src.code_dictionary, src.badges, run_ts)
+    return _publish(spark, df, "rank_history", target, insert_only=["created_at"])
+
+
+def education_history(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                      target: str | None = None) -> DataFrame:
+    """Keyed education table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.education_history(src.education, src.badges, run_ts)
+    return _publish(spark, df, "education_history", target, insert_only=["created_at"])
+
+
+def award_history(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                  target: str | None = None) -> DataFrame:
+    """Keyed award and sanction table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.award_history(src.awards, src.badges, run_ts)
+    return _publish(spark, df, "award_history", target, insert_only=["created_at"])
+
+
+def exit_records(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                 target: str | None = None) -> DataFrame:
+    """Keyed exit table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.exit_records(src.exits, src.badges, run_ts)
+    return _publish(spark, df, "exit_records", target, insert_only=["created_at"])
+
+
+def family_relations(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                     target: str | None = None) -> DataFrame:
+    """Keyed family table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.family_relations(src.family, src.code_dictionary, src.badges, run_ts)
+    return _publish(spark, df, "family_relations", target, insert_only=["created_at"])
+
+
+def unit_master(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                target: str | None = None) -> DataFrame:
+    """Keyed unit table; unit_name is insert-only."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.unit_master(src.units, src.unit_codes, run_ts)
+    return _publish(spark, df, "unit_master", target, insert_only=["unit_name", "created_at"])
+
+
+def unit_quotas(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                target: str | None = None) -> DataFrame:
+    """Keyed quota table."""
+    src = Extracts(spark, data_dir)
+    df = pipelines.unit_quotas(src.units, run_ts)
+    return _publish(spark, df, "unit_quotas", target, insert_only=["created_at"])

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
     the side turns out to be large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows; otherwise return it
+    unchanged so the join shuffles (and adaptive execution may still pick a
+    broadcast at run time from measured sizes)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def distinct_units(units: DataFrame) -> DataFrame:
