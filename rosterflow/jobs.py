@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.months import month_calendar
-from rosterflow.plans import pipelines, staffing
+from rosterflow.plans import careers, keys_and_labels, pipelines, staffing
 from rosterflow.session import new_work_dir
 from rosterflow.sources.snapshots import merge_into_snapshot
 from rosterflow.sources.tables import Extracts
@@ -138,3 +138,42 @@ def unit_quotas(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
     src = Extracts(spark, data_dir)
     df = pipelines.unit_quotas(src.units, run_ts)
     return _publish(spark, df, "unit_quotas", target, insert_only=["created_at"])
+
+
+def career_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every career history split into its numbered entries."""
+    return careers.career_entries(Extracts(spark, data_dir).persons)
+
+
+def career_timeline(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Dated career rows per person, upserted into the career table."""
+    src = Extracts(spark, data_dir)
+    df = careers.career_timeline(src.persons, src.badges)
+    return _publish(spark, df, "career_timeline", target)
+
+
+def career_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in months between consecutive career entries."""
+    return careers.career_gaps(Extracts(spark, data_dir).persons)
+
+
+def name_initials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pinyin-initial search key of every distinct name."""
+    return keys_and_labels.name_initials(Extracts(spark, data_dir).persons)
+
+
+def row_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row key of every distinct person identity (name and ID)."""
+    return keys_and_labels.row_key_index(Extracts(spark, data_dir).persons)
+
+
+def label_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels the code dictionary does not know, per source column."""
+    src = Extracts(spark, data_dir)
+    tables = {"persons": src.persons, "ranks": src.ranks, "family": src.family}
+    return keys_and_labels.label_code_audit(tables, src.code_dictionary)
+
+
+def appointment_month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointment dates as month keys with validity flags."""
+    return keys_and_labels.appointment_month_keys(Extracts(spark, data_dir).appointments)
