@@ -11,9 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.months import month_calendar
-from rosterflow.plans import careers, keys_and_labels, pipelines, staffing
+from rosterflow.plans import careers, drops, keys_and_labels, pipelines, staffing
 from rosterflow.session import new_work_dir
-from rosterflow.sources.snapshots import merge_into_snapshot
+from rosterflow.sources.delimited import extract_rejects as reject_lines
+from rosterflow.sources.delimited import parse_extract_lines as parse_lines
+from rosterflow.sources.snapshots import merge_into_snapshot, read_snapshot, write_snapshot
 from rosterflow.sources.tables import Extracts
 
 # Default report calendar and reference date of the analytics jobs.
@@ -22,6 +24,8 @@ CALENDAR_LAST = "202606"
 REFERENCE_DATE = "20260630"
 # Default run time stamped on conformed rows.
 DEFAULT_RUN_TS = datetime(2026, 6, 30, 8, 0, 0)
+# Default run time of rows loaded from file drops.
+DROP_RUN_TS = datetime(2026, 12, 31, 8, 0, 0)
 
 
 def default_calendar(spark: SparkSession) -> DataFrame:
@@ -177,3 +181,66 @@ def label_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def appointment_month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointment dates as month keys with validity flags."""
     return keys_and_labels.appointment_month_keys(Extracts(spark, data_dir).appointments)
+
+
+def complete_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of every file drop."""
+    return drops.complete_drops(Extracts(spark, data_dir).drop_lines)
+
+
+def parse_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw extract lines of all drops as positional fields, headers dropped."""
+    return parse_lines(Extracts(spark, data_dir).drop_lines)
+
+
+def extract_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Quarantine of lines too short for their layout, written as a table."""
+    rejects = reject_lines(Extracts(spark, data_dir).drop_lines)
+    path = target or new_work_dir(spark, "extract_rejects")
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def archive_drops(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Raw lines of complete drops archived by load stamp and drop."""
+    lines = Extracts(spark, data_dir).drop_lines
+    rows = drops.archive_rows(lines, drops.complete_drops(lines))
+    path = target or new_work_dir(spark, "archive")
+    drops.write_archive(rows, path)
+    # Read with the declared schema so partition values stay text (stamps, ids).
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def qualification_history(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                          target: str | None = None) -> DataFrame:
+    """Keyed qualification table from the A06 files of all drops."""
+    src = Extracts(spark, data_dir)
+    df = drops.qualification_history(src.drop_lines, src.badges, run_ts)
+    return _publish(spark, df, "qualification_history", target, insert_only=["created_at"])
+
+
+def merge_drop_persons(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                       drop_run_ts=DROP_RUN_TS, target: str | None = None) -> DataFrame:
+    """Person master from the extract, then the person rows of all complete
+    drops applied in completion order, written as the table's next version."""
+    src = Extracts(spark, data_dir)
+    path = target or new_work_dir(spark, "person_master")
+    master = pipelines.person_master(src.persons, src.code_dictionary, src.badges, run_ts)
+    write_snapshot(master, path)
+    rows = drops.drop_person_rows(src.drop_lines, src.code_dictionary, src.badges, drop_run_ts)
+    merged = drops.merge_drop_persons(read_snapshot(spark, path), rows)
+    return spark.read.parquet(write_snapshot(merged, path))
+
+
+def person_change_log(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                      drop_run_ts=DROP_RUN_TS) -> DataFrame:
+    """Which person fields each complete drop changes."""
+    src = Extracts(spark, data_dir)
+    master = pipelines.person_master(src.persons, src.code_dictionary, src.badges, run_ts)
+    rows = drops.drop_person_rows(src.drop_lines, src.code_dictionary, src.badges, drop_run_ts)
+    return drops.person_change_log(master, rows)
+
+
+def drop_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order and line counts of every complete drop, computed in batch."""
+    return drops.drop_load_log(Extracts(spark, data_dir).drop_lines)

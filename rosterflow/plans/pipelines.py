@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.keys import audit_text, row_key
 from rosterflow.functions.text import name_initials, recode, yes_no_flag
-from rosterflow.operators.dedup import greatest_per_key
+from rosterflow.operators.dedup import greatest_per_key, latest_per_key
 from rosterflow.operators.lookups import (bounded_broadcast, dictionary_slice, distinct_units,
                                           fits_broadcast, with_badge)
 
@@ -58,6 +58,9 @@ FAMILY_COLUMNS = ["row_key", "name", "person_id", "badge", "relative_name", "rel
                   "updated_at"]
 UNIT_COLUMNS = ["row_key", "unit_name", "unit_short_name", "unit_code", "district_code",
                 "external_code", "sort_order", "created_at", "updated_at"]
+UNIT_SOURCE_COLUMNS = ["unit_name", "unit_short_name", "unit_code", "district_label", "reports_to",
+                       "grade", "category", "admin_quota", "service_quota", "section_leader_quota",
+                       "head_quota", "deputy_quota", "remarks"]
 QUOTA_COLUMNS = ["row_key", "unit_code", "admin_quota", "service_quota", "section_leader_quota",
                  "head_quota", "deputy_quota", "created_at", "updated_at"]
 
@@ -94,9 +97,15 @@ def with_codes(df: DataFrame, dictionary: DataFrame, spec, required: set[str] |
     return df
 
 
-def keyed(df: DataFrame, key_fields: list[str], columns: list[str]) -> DataFrame:
-    """Add the row key and keep one row per key in ``columns`` order."""
-    return greatest_per_key(df.withColumn("row_key", row_key(*key_fields)), "row_key", columns)
+def keyed(df: DataFrame, key_fields: list[str], columns: list[str],
+          order_by: list[str] | None = None) -> DataFrame:
+    """Add the row key and keep one row per key: the greatest in ``columns``
+    order, or with ``order_by`` (for rows from file drops) the latest by those
+    columns."""
+    df = df.withColumn("row_key", row_key(*key_fields))
+    if order_by:
+        return latest_per_key(df, "row_key", order_by, columns)
+    return greatest_per_key(df, "row_key", columns)
 
 
 def audited(df: DataFrame, run_ts, updated: bool = True) -> DataFrame:
@@ -106,20 +115,30 @@ def audited(df: DataFrame, run_ts, updated: bool = True) -> DataFrame:
 
 
 def person_master(persons: DataFrame, dictionary: DataFrame, badges: DataFrame,
-                  run_ts: datetime | str) -> DataFrame:
+                  run_ts: datetime | str, order_by: list[str] | None = None) -> DataFrame:
     """Staff extract to the person master: seven labels to codes (an unknown
     sex label drops the person), badge, name initials, photo path, creation
     time and row key of name and person_id."""
+    df = conform_persons(persons, dictionary, badges, run_ts)
+    if order_by:
+        return latest_per_key(df, "row_key", order_by, PERSON_COLUMNS)
+    return greatest_per_key(df, "row_key", PERSON_COLUMNS)
+
+
+def conform_persons(persons: DataFrame, dictionary: DataFrame, badges: DataFrame,
+                    run_ts: datetime | str) -> DataFrame:
+    """Person rows with codes, badge, initials, photo path, created_at and
+    row_key, before one row per key is chosen (other columns pass through)."""
     df = with_codes(persons, dictionary, PERSON_CODES, required={"sex_label"})
     df = with_badge(df, badges)
     df = (df.withColumn("name_initials", name_initials("name"))
           .withColumn("photo_path", F.format_string(PHOTO_TEMPLATE, F.col("person_id"))))
     df = audited(df, run_ts, updated=False)
-    return keyed(df, KEY_FIELDS["person_master"], PERSON_COLUMNS)
+    return df.withColumn("row_key", row_key(*KEY_FIELDS["person_master"]))
 
 
 def appointment_history(appointments: DataFrame, units: DataFrame, badges: DataFrame,
-                        run_ts: datetime | str) -> DataFrame:
+                        run_ts: datetime | str, order_by: list[str] | None = None) -> DataFrame:
     """Post appointments with unit code and short name by exact unit name (a
     name under two codes gives a row each), yes/no flags as 1/2, badge, audit
     times and row key."""
@@ -130,53 +149,57 @@ def appointment_history(appointments: DataFrame, units: DataFrame, badges: DataF
     for flag in APPOINTMENT_FLAGS:
         df = df.withColumn(flag, yes_no_flag(flag))
     df = audited(with_badge(df, badges), run_ts)
-    return keyed(df, KEY_FIELDS["appointment_history"], APPOINTMENT_COLUMNS)
+    return keyed(df, KEY_FIELDS["appointment_history"], APPOINTMENT_COLUMNS, order_by)
 
 
 def rank_history(ranks: DataFrame, dictionary: DataFrame, badges: DataFrame,
-                 run_ts: datetime | str) -> DataFrame:
+                 run_ts: datetime | str, order_by: list[str] | None = None) -> DataFrame:
     """Rank grants with the rank label's code (label kept), badge, audit times, key."""
     df = with_codes(ranks, dictionary, [("rank_label", "jy_zwjb", "rank_code")])
     df = audited(with_badge(df, badges), run_ts)
-    return keyed(df, KEY_FIELDS["rank_history"], RANK_COLUMNS)
+    return keyed(df, KEY_FIELDS["rank_history"], RANK_COLUMNS, order_by)
 
 
 def qualification_history(qualifications: DataFrame, badges: DataFrame,
-                          run_ts: datetime | str) -> DataFrame:
+                          run_ts: datetime | str, order_by: list[str] | None = None) -> DataFrame:
     """Professional qualifications with badge, audit times and key."""
     df = audited(with_badge(qualifications, badges), run_ts)
-    return keyed(df, KEY_FIELDS["qualification_history"], QUALIFICATION_COLUMNS)
+    return keyed(df, KEY_FIELDS["qualification_history"], QUALIFICATION_COLUMNS, order_by)
 
 
-def education_history(education: DataFrame, badges: DataFrame, run_ts: datetime | str) -> DataFrame:
+def education_history(education: DataFrame, badges: DataFrame, run_ts: datetime | str,
+                      order_by: list[str] | None = None) -> DataFrame:
     """Education records; level_code only enters the key."""
     df = audited(with_badge(education, badges), run_ts)
-    return keyed(df, KEY_FIELDS["education_history"], EDUCATION_COLUMNS)
+    return keyed(df, KEY_FIELDS["education_history"], EDUCATION_COLUMNS, order_by)
 
 
-def award_history(awards: DataFrame, badges: DataFrame, run_ts: datetime | str) -> DataFrame:
+def award_history(awards: DataFrame, badges: DataFrame, run_ts: datetime | str,
+                  order_by: list[str] | None = None) -> DataFrame:
     """Awards and sanctions together; two on one person and date share a key."""
     df = audited(with_badge(awards, badges), run_ts)
-    return keyed(df, KEY_FIELDS["award_history"], AWARD_COLUMNS)
+    return keyed(df, KEY_FIELDS["award_history"], AWARD_COLUMNS, order_by)
 
 
-def exit_records(exits: DataFrame, badges: DataFrame, run_ts: datetime | str) -> DataFrame:
+def exit_records(exits: DataFrame, badges: DataFrame, run_ts: datetime | str,
+                 order_by: list[str] | None = None) -> DataFrame:
     """Exits from service with badge, audit times and key."""
     df = audited(with_badge(exits, badges), run_ts)
-    return keyed(df, KEY_FIELDS["exit_records"], EXIT_COLUMNS)
+    return keyed(df, KEY_FIELDS["exit_records"], EXIT_COLUMNS, order_by)
 
 
 def family_relations(family: DataFrame, dictionary: DataFrame, badges: DataFrame,
-                     run_ts: datetime | str) -> DataFrame:
+                     run_ts: datetime | str, order_by: list[str] | None = None) -> DataFrame:
     """Family members: relation code (label kept), affiliation code (label
     dropped), badge, audit times, key."""
     df = with_codes(family, dictionary, [("relation_label", "p_jtgx", "relation_code"),
                                          ("affiliation_label", "zzmm", "affiliation_code")])
     df = audited(with_badge(df, badges), run_ts)
-    return keyed(df, KEY_FIELDS["family_relations"], FAMILY_COLUMNS)
+    return keyed(df, KEY_FIELDS["family_relations"], FAMILY_COLUMNS, order_by)
 
 
-def unit_master(units: DataFrame, unit_codes: DataFrame, run_ts: datetime | str) -> DataFrame:
+def unit_master(units: DataFrame, unit_codes: DataFrame, run_ts: datetime | str,
+                order_by: list[str] | None = None) -> DataFrame:
     """Units with district recode, external code and sort order (several
     crosswalk rows give a row each), audit times and key of unit_code."""
     codes = unit_codes.select(F.col("unit_code").alias("__code"), "external_code", "sort_order")
@@ -184,10 +207,11 @@ def unit_master(units: DataFrame, unit_codes: DataFrame, run_ts: datetime | str)
     df = df.join(bounded_broadcast(codes), df["unit_code"] == F.col("__code"), "left").drop("__code")
     df = df.withColumn("district_code", recode("district_label", DISTRICT_RECODE, ""))
     df = audited(df, run_ts)
-    return keyed(df, KEY_FIELDS["unit_master"], UNIT_COLUMNS)
+    return keyed(df, KEY_FIELDS["unit_master"], UNIT_COLUMNS, order_by)
 
 
-def unit_quotas(units: DataFrame, run_ts: datetime | str) -> DataFrame:
+def unit_quotas(units: DataFrame, run_ts: datetime | str,
+                order_by: list[str] | None = None) -> DataFrame:
     """Each unit's five staffing quotas, as text, keyed by unit_code."""
     df = audited(distinct_units(units), run_ts)
-    return keyed(df, KEY_FIELDS["unit_quotas"], QUOTA_COLUMNS)
+    return keyed(df, KEY_FIELDS["unit_quotas"], QUOTA_COLUMNS, order_by)

@@ -40,10 +40,11 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_path}/{VERSION_DIR}{versions[-1]:08d}")
 
 
-def write_snapshot(df: DataFrame, table_path: str) -> str:
+def write_snapshot(df: DataFrame, table_path: str, versions: list[int] | None = None) -> str:
     """Write ``df`` as the next version, commit it, and return its path."""
     spark = df.sparkSession
-    versions = committed_versions(spark, table_path)
+    if versions is None:
+        versions = committed_versions(spark, table_path)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{table_path}/{VERSION_DIR}{nxt:08d}"
     df.write.mode("overwrite").parquet(path)
@@ -96,10 +97,12 @@ def merge_into_snapshot(source: DataFrame, table_path: str, key: str,
     """Upsert ``source`` into the snapshot table at ``table_path`` and return
     the new version as read back from storage."""
     spark = source.sparkSession
-    target = read_snapshot(spark, table_path)
+    versions = committed_versions(spark, table_path)
+    target = (spark.read.parquet(f"{table_path}/{VERSION_DIR}{versions[-1]:08d}")
+              if versions else None)
     cols = [c for c in source.columns if c not in (order_by or [])]
     if update_cols is None:
         update_cols = [c for c in cols if c != key and c not in (insert_only or [])]
     merged = upsert(target, source, key, update_cols, order_by)
-    path = write_snapshot(merged, table_path)
+    path = write_snapshot(merged, table_path, versions)
     return spark.read.parquet(path)
