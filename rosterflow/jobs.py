@@ -244,3 +244,15 @@ def person_change_log(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
 def drop_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order and line counts of every complete drop, computed in batch."""
     return drops.drop_load_log(Extracts(spark, data_dir).drop_lines)
+
+
+def full_extract_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the first complete drop into every keyed table and the report;
+    returns each target table's row count."""
+    from rosterflow.streaming.drops import DropContext
+    from rosterflow.streaming.drops import full_extract_load as load_one
+    src = Extracts(spark, data_dir)
+    root = warehouse or new_work_dir(spark, "full_load")
+    ctx = DropContext(state_dir=f"{root}/state", warehouse=f"{root}/warehouse",
+                      dictionary=src.code_dictionary, units=src.units, unit_codes=src.unit_codes)
+    return load_one(src.drop_lines, ctx)

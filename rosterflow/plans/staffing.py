@@ -123,15 +123,14 @@ def active_months(appointments: DataFrame, units: DataFrame, calendar: DataFrame
             .select("person_id", "unit_code", "title", "start_date", "end_date", "status", "month"))
 
 
-def report_measures(appointments: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Headcount, arrivals and departures per calendar month and unit, from one
-    scan and one aggregation: every appointment emits its headcount deltas and
-    its arrival and departure months as events, summed per (unit, month)."""
-    cal = Calendar(calendar)
-    dated = dated_appointments(appointments, units)
-    if cal.empty:
-        return dated.sparkSession.createDataFrame(
-            [], "month string, unit_code string, headcount bigint, arrivals bigint, departures bigint")
+def appointment_events(dated: DataFrame, cal: Calendar) -> DataFrame:
+    """Per (unit_code, month number) in the calendar range: the net change of
+    headcount ``d`` and the ``arrivals`` and ``departures`` counts.
+
+    Every appointment emits its headcount deltas and its arrival and departure
+    months as events, summed per (unit, month) with partial aggregation. The
+    result is additive: events of new appointments can be summed into it.
+    """
     status = F.col("status")
     # Month numbers are computed once here and only referenced below.
     base = dated.select(
@@ -158,15 +157,35 @@ def report_measures(appointments: DataFrame, units: DataFrame, calendar: DataFra
     )).alias("e"))
         .select("unit_code", "e.*")
         .filter(F.col("idx").between(cal.lo, cal.hi)))
-    deltas = events.groupBy("unit_code", "idx").agg(
+    return events.groupBy("unit_code", "idx").agg(
         F.sum("dh").alias("d"), F.sum("da").alias("arrivals"), F.sum("dd").alias("departures"))
-    return expand_running(deltas, cal, ["unit_code"], "headcount", carry=["arrivals", "departures"])
 
 
-def staffing_report(appointments: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The monthly staffing report keyed by SHA-1 of month and unit code."""
-    measures = report_measures(appointments, units, calendar)
+def measures_from_events(events: DataFrame, cal: Calendar) -> DataFrame:
+    """Headcount (running sum of ``d``), arrivals and departures per calendar
+    month and unit, for months with a positive headcount."""
+    return expand_running(events, cal, ["unit_code"], "headcount", carry=["arrivals", "departures"])
+
+
+def report_measures(appointments: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Headcount, arrivals and departures per calendar month and unit, from one
+    scan and one aggregation of the appointments."""
+    cal = Calendar(calendar)
+    dated = dated_appointments(appointments, units)
+    if cal.empty:
+        return dated.sparkSession.createDataFrame(
+            [], "month string, unit_code string, headcount bigint, arrivals bigint, departures bigint")
+    return measures_from_events(appointment_events(dated, cal), cal)
+
+
+def report_rows(measures: DataFrame, units: DataFrame) -> DataFrame:
+    """Report rows: measures with the unit's short name and the row key."""
     names = bounded_broadcast(distinct_units(units).select("unit_code", "unit_short_name"))
     return (measures.join(names, "unit_code", "left")
             .withColumn("row_key", row_key("month", "unit_code"))
             .select(*REPORT_COLUMNS))
+
+
+def staffing_report(appointments: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The monthly staffing report keyed by SHA-1 of month and unit code."""
+    return report_rows(report_measures(appointments, units, calendar), units)

@@ -31,7 +31,7 @@ from rosterflow.plans import careers, pipelines, staffing
 from rosterflow.plans.drops import drop_status
 from rosterflow.sources.delimited import data_lines, extract_rows, unique_lines
 from rosterflow.sources.layouts import LAYOUTS
-from rosterflow.sources.snapshots import merge_into_snapshot
+from rosterflow.sources.snapshots import merge_into_snapshot, read_snapshot
 
 LINES_SCHEMA = "drop_id string, file_name string, arrived_at timestamp_ntz, line_no bigint, line string"
 STORED_LINES_SCHEMA = LINES_SCHEMA + ", batch bigint"
@@ -39,6 +39,10 @@ LOG_SCHEMA = ("drop_id string, completed_at timestamp_ntz, load_order int, "
               "accepted_lines bigint, rejected_lines bigint")
 ROW_ORDER = ["line_no"]
 MERGE_THREADS = 4
+# Keyed tables a drop load merges into.
+TARGET_TABLES = ("person_master", "appointment_history", "rank_history", "qualification_history",
+                 "education_history", "award_history", "exit_records", "family_relations",
+                 "career_timeline", "unit_master", "unit_quotas", "staffing_report")
 
 
 @dataclass
@@ -120,11 +124,14 @@ def _report_update_cols() -> list[str]:
     return ["headcount", "arrivals", "departures"]
 
 
-def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at, load_order: int) -> None:
+def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at, load_order: int,
+              raw: DataFrame | None = None) -> None:
     """Conform one complete drop, upsert its tables, write rejects and archive,
-    then record it in the load log."""
-    raw = (spark.read.schema(STORED_LINES_SCHEMA).parquet(ctx.lines_path)
-           .filter(F.col("drop_id") == drop_id))
+    then record it in the load log. ``raw`` defaults to the drop's lines kept
+    in the stream state."""
+    if raw is None:
+        raw = (spark.read.schema(STORED_LINES_SCHEMA).parquet(ctx.lines_path)
+               .filter(F.col("drop_id") == drop_id))
     lines = unique_lines(raw.select("drop_id", "file_name", "arrived_at", "line_no", "line"))
     lines = lines.persist()
     parsed = data_lines(lines.filter(F.col("file_name").isin(*LAYOUTS)))
@@ -199,3 +206,28 @@ def ingest_drops(spark: SparkSession, landing: str, ctx: DropContext, checkpoint
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time)
     return writer.start()
+
+
+def full_extract_load(drop_lines: DataFrame, ctx: DropContext, drop_id: str | None = None) -> DataFrame:
+    """Load one complete drop (by default the first to complete) into all keyed
+    tables and the report, and return the row count of every target table."""
+    from rosterflow.plans.drops import complete_drops, load_order
+    spark = drop_lines.sparkSession
+    order = load_order(complete_drops(drop_lines))
+    if drop_id is not None:
+        order = order.filter(F.col("drop_id") == drop_id)
+    first = order.orderBy("load_order").first()
+    if first is None:
+        return spark.createDataFrame([], "table string, drop_id string, rows bigint")
+    raw = drop_lines.filter(F.col("drop_id") == first["drop_id"])
+    load_drop(spark, ctx, first["drop_id"], first["completed_at"], 1, raw=raw)
+    parts = []
+    for table in TARGET_TABLES:
+        snap = read_snapshot(spark, f"{ctx.warehouse}/{table}")
+        if snap is not None:
+            parts.append(snap.agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(table).alias("table"), F.lit(first["drop_id"]).alias("drop_id"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
