@@ -6,6 +6,7 @@ job can run from a folder alone.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,3 +257,61 @@ def full_extract_load(spark: SparkSession, data_dir: str, warehouse: str | None
     ctx = DropContext(state_dir=f"{root}/state", warehouse=f"{root}/warehouse",
                       dictionary=src.code_dictionary, units=src.units, unit_codes=src.unit_codes)
     return load_one(src.drop_lines, ctx)
+
+
+def _private_database(name: str):
+    from rosterflow.sources.jdbc import embedded_derby
+    return embedded_derby(f"{name}_{uuid.uuid4().hex[:12]}")
+
+
+def jdbc_upsert(spark: SparkSession, data_dir: str, first_run_ts=DEFAULT_RUN_TS,
+                second_run_ts=DROP_RUN_TS, database=None) -> DataFrame:
+    """Upsert the person master into a database table twice (two run times);
+    created_at keeps the first run's time. Without a database an in-memory
+    one private to this process is used."""
+    from rosterflow.sources.jdbc import jdbc_upsert as upsert_rows
+    src = Extracts(spark, data_dir)
+    db = database or _private_database("person")
+    upsert_rows(pipelines.person_master(src.persons, src.code_dictionary, src.badges, first_run_ts),
+                db, "person_master", "row_key", insert_only=["created_at"])
+    second = pipelines.person_master(src.persons, src.code_dictionary, src.badges, second_run_ts)
+    return upsert_rows(second, db, "person_master", "row_key", insert_only=["created_at"])
+
+
+def jdbc_append(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS, database=None) -> DataFrame:
+    """Append the unit quota rows to a database table twice and read it back."""
+    from rosterflow.sources.jdbc import jdbc_append as append_rows
+    from rosterflow.sources.jdbc import jdbc_scan
+    db = database or _private_database("quota")
+    rows = pipelines.unit_quotas(Extracts(spark, data_dir).units, run_ts)
+    append_rows(rows, db, "unit_quotas")
+    append_rows(rows, db, "unit_quotas")
+    return jdbc_scan(spark, db, "unit_quotas").select(*rows.columns)
+
+
+def jdbc_reload(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS, database=None) -> DataFrame:
+    """Load the unit master into a database table, then truncate and reload it."""
+    from rosterflow.sources.jdbc import jdbc_reload as reload_rows
+    from rosterflow.sources.jdbc import jdbc_scan
+    src = Extracts(spark, data_dir)
+    db = database or _private_database("unit")
+    rows = pipelines.unit_master(src.units, src.unit_codes, run_ts)
+    reload_rows(rows, db, "unit_master")
+    reload_rows(rows, db, "unit_master")
+    return jdbc_scan(spark, db, "unit_master").select(*rows.columns)
+
+
+def staffing_report_load(spark: SparkSession, data_dir: str, calendar: DataFrame | None = None,
+                         target: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The report job end to end: quarantine appointments whose dates cannot
+    be read, compute the report over the calendar (e.g. read from the
+    database's month table) and upsert it on row_key, counts only. Returns the
+    report table as read back."""
+    src = Extracts(spark, data_dir)
+    root = new_work_dir(spark, "staffing")
+    staffing.rejected_appointments(src.appointments).write.mode("overwrite").parquet(
+        quarantine or f"{root}/quarantine")
+    cal = calendar if calendar is not None else default_calendar(spark)
+    report = staffing.staffing_report(src.appointments, src.units, cal)
+    return merge_into_snapshot(report, target or f"{root}/report", "row_key",
+                               update_cols=["headcount", "arrivals", "departures"])
