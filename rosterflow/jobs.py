@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.months import month_calendar
-from rosterflow.plans import careers, drops, keys_and_labels, pipelines, staffing
+from rosterflow.plans import analytics, careers, drops, keys_and_labels, pipelines, staffing
 from rosterflow.session import new_work_dir
 from rosterflow.sources.delimited import extract_rejects as reject_lines
 from rosterflow.sources.delimited import parse_extract_lines as parse_lines
@@ -315,3 +315,148 @@ def staffing_report_load(spark: SparkSession, data_dir: str, calendar: DataFrame
     report = staffing.staffing_report(src.appointments, src.units, cal)
     return merge_into_snapshot(report, target or f"{root}/report", "row_key",
                                update_cols=["headcount", "arrivals", "departures"])
+
+
+def award_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards and sanctions per year and category."""
+    return analytics.award_summary(Extracts(spark, data_dir).awards)
+
+
+def exit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People leaving per year and exit type."""
+    return analytics.exit_summary(Extracts(spark, data_dir).exits)
+
+
+def duplicate_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National IDs recorded under more than one name."""
+    return analytics.duplicate_person_ids(Extracts(spark, data_dir).persons)
+
+
+def badge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with several badges and badges shared by several people."""
+    return analytics.badge_conflicts(Extracts(spark, data_dir).badges)
+
+
+def orphan_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows whose person ID is missing from the person extract."""
+    src = Extracts(spark, data_dir)
+    names = ["appointments", "ranks", "education", "awards", "exits", "family", "badges"]
+    return analytics.orphan_history_rows(src.persons, {n: src.table(n) for n in names})
+
+
+def id_number_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National ID validity: form, check character, embedded birth date."""
+    return analytics.id_number_check(Extracts(spark, data_dir).persons)
+
+
+def person_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested record per person for search and display."""
+    src = Extracts(spark, data_dir)
+    return analytics.person_dossier(src.persons, src.appointments, src.ranks, src.awards, src.family)
+
+
+def leadership_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving leadership posts per unit against head plus deputy quota."""
+    src = Extracts(spark, data_dir)
+    return analytics.leadership_posts(src.appointments, src.units)
+
+
+def unit_staffing_vs_quota(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE) -> DataFrame:
+    """Posts held on a date per unit against its quota."""
+    src = Extracts(spark, data_dir)
+    return analytics.unit_staffing_vs_quota(src.appointments, src.units, day)
+
+
+def current_posts(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE) -> DataFrame:
+    """Who holds which post on a date."""
+    src = Extracts(spark, data_dir)
+    return analytics.current_posts(src.appointments, src.units, src.badges, day)
+
+
+def unit_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of people between units per year."""
+    src = Extracts(spark, data_dir)
+    return analytics.unit_transfers(src.appointments, src.units)
+
+
+def tenure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure of ended posts per unit."""
+    src = Extracts(spark, data_dir)
+    return analytics.tenure_stats(src.appointments, src.units)
+
+
+def turnover_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly departures per unit against average headcount."""
+    return analytics.turnover_by_year(staffing_report(spark, data_dir))
+
+
+def age_profile(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE) -> DataFrame:
+    """Age bands of post holders per unit on a date."""
+    src = Extracts(spark, data_dir)
+    return analytics.age_profile(src.appointments, src.units, src.persons, day)
+
+
+def headcount_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount per district and for the whole bureau."""
+    src = Extracts(spark, data_dir)
+    return analytics.headcount_by_district(monthly_headcount(spark, data_dir), src.units)
+
+
+def monthly_staffing_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount per unit and post title."""
+    src = Extracts(spark, data_dir)
+    hc = staffing.monthly_headcount(src.appointments, src.units, default_calendar(spark), by=["title"])
+    return hc.select("month", "unit_code", "title", "headcount")
+
+
+def unit_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's chain of parents to the root."""
+    return analytics.unit_hierarchy_paths(Extracts(spark, data_dir).units)
+
+
+def headcount_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount of each unit including the units beneath it."""
+    src = Extracts(spark, data_dir)
+    return analytics.headcount_hierarchy_rollup(monthly_headcount(spark, data_dir),
+                                                analytics.unit_hierarchy_paths(src.units))
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person IDs linked through shared badges, as clusters."""
+    src = Extracts(spark, data_dir)
+    return analytics.identity_clusters(src.persons, src.badges)
+
+
+def approx_tenure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile tenure per unit."""
+    src = Extracts(spark, data_dir)
+    return analytics.approx_tenure_quantiles(src.appointments, src.units)
+
+
+def approx_distinct_people_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct people ever appointed per unit."""
+    src = Extracts(spark, data_dir)
+    return analytics.approx_distinct_people_per_unit(src.appointments, src.units)
+
+
+def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent post titles per unit."""
+    src = Extracts(spark, data_dir)
+    return analytics.approx_top_titles(src.appointments, src.units)
+
+
+def rank_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average months in each rank before the next grant."""
+    return analytics.rank_progression(Extracts(spark, data_dir).ranks)
+
+
+def rank_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People holding each rank at each month-end."""
+    return analytics.rank_at_month_end(Extracts(spark, data_dir).ranks, default_calendar(spark))
+
+
+def education_mix(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE) -> DataFrame:
+    """Highest education level of post holders per unit."""
+    src = Extracts(spark, data_dir)
+    people = current_posts(spark, data_dir, day).select("person_id", "unit_code").distinct()
+    return analytics.education_mix(people, src.education)
