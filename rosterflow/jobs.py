@@ -460,3 +460,11 @@ def education_mix(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE)
     src = Extracts(spark, data_dir)
     people = current_posts(spark, data_dir, day).select("person_id", "unit_code").distinct()
     return analytics.education_mix(people, src.education)
+
+
+def exit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit probability of every person, from a model trained on recorded exits."""
+    from rosterflow.plans.exit_risk import exit_prediction as predict
+    src = Extracts(spark, data_dir)
+    return predict(src.persons, src.appointments, src.ranks, src.awards, src.exits,
+                   reference_year=int(REFERENCE_DATE[:4]))
