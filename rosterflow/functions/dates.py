@@ -23,6 +23,18 @@ def padded_date(c) -> Column:
             .when(c.rlike(r"^(\d{8}|\d{6})$"), c))
 
 
+def pad_date(c, width: int = 6) -> Column:
+    """Pad date text that is already known to be 4, 6 or 8 digits: 4 digits
+    get ``01`` (``0101`` when ``width`` is 8), 6 digits get ``01`` when
+    ``width`` is 8. Cheap string operations only, so it can be referenced many
+    times without repeating a regular expression."""
+    c = _col(c)
+    n = F.length(c)
+    if width == 6:
+        return F.concat(c, F.when(n == 4, F.lit("01")).otherwise(F.lit("")))
+    return F.concat(c, F.when(n == 4, F.lit("0101")).when(n == 6, F.lit("01")).otherwise(F.lit("")))
+
+
 def padded_date8(c) -> Column:
     """Like ``padded_date`` but always eight characters: 6 digits get ``01``,
     4 digits get ``0101``."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.functions.dates import padded_date8, valid_calendar_date
+from rosterflow.functions.dates import date_readable, pad_date, padded_date8, valid_calendar_date
 from rosterflow.functions.keys import is_blank
 from rosterflow.operators.lookups import bounded_broadcast, distinct_units, with_badge, with_unit
 from rosterflow.plans.staffing import ENDED, SERVING
@@ -148,11 +148,13 @@ def person_dossier(persons: DataFrame, appointments: DataFrame, ranks: DataFrame
 def dated8(appointments: DataFrame, units: DataFrame) -> DataFrame:
     """Appointments with a known unit and readable dates, padded to eight
     characters (``start8``, ``end8``; the end NULL when blank)."""
-    a = with_unit(appointments, units, "inner", cols=("unit_code",))
     end_blank = is_blank("end_date")
-    return (a.withColumn("start8", padded_date8("start_date"))
-            .withColumn("end8", F.when(~end_blank, padded_date8("end_date")))
-            .filter(F.col("start8").isNotNull() & (end_blank | F.col("end8").isNotNull())))
+    readable = date_readable("start_date") & (end_blank | date_readable("end_date"))
+    a = appointments.filter(readable).withColumn("end_blank", end_blank)
+    a = with_unit(a, units, "inner", cols=("unit_code",))
+    return (a.withColumn("start8", pad_date("start_date", 8))
+            .withColumn("end8", F.when(~F.col("end_blank"), pad_date("end_date", 8)))
+            .drop("end_blank"))
 
 
 def held_on(df: DataFrame, day: str) -> DataFrame:

@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.dates import (first_month_before, first_month_not_before,
-                                        padded_date, real_month_index)
+from rosterflow.functions.dates import (date_readable, first_month_before, first_month_not_before,
+                                        pad_date, padded_date, real_month_index)
 from rosterflow.functions.keys import is_blank, row_key
 from rosterflow.operators.lookups import bounded_broadcast, distinct_units, with_unit
 from rosterflow.operators.months import Calendar, expand_running, span_counts
@@ -41,13 +41,15 @@ def dated_appointments(appointments: DataFrame, units: DataFrame) -> DataFrame:
     Adds ``unit_code``, ``start_key`` (padded start) and ``end_key`` (padded
     end, NULL when the end is blank).
     """
-    a = with_unit(appointments, units, "inner", cols=("unit_code",))
-    start = padded_date("start_date")
-    end = padded_date("end_date")
+    # Filter on the raw text first (one pattern test per field), then pad with
+    # cheap string operations, so later references never repeat the patterns.
     end_blank = is_blank("end_date")
-    return (a.withColumn("start_key", start)
-            .withColumn("end_key", F.when(~end_blank, end))
-            .filter(F.col("start_key").isNotNull() & (end_blank | F.col("end_key").isNotNull())))
+    readable = date_readable("start_date") & (end_blank | date_readable("end_date"))
+    a = appointments.filter(readable).withColumn("end_blank", end_blank)
+    a = with_unit(a, units, "inner", cols=("unit_code",))
+    return (a.withColumn("start_key", pad_date("start_date"))
+            .withColumn("end_key", F.when(~F.col("end_blank"), pad_date("end_date")))
+            .drop("end_blank"))
 
 
 def rejected_appointments(appointments: DataFrame) -> DataFrame:
