@@ -48,6 +48,12 @@ def project_fields(df: DataFrame, layout: Layout, fields_col: str = "fields",
     return df.select(*keep, *cols, (F.size(fields_col) < layout.width).alias("short"))
 
 
+def conform_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename columns to a target schema: ``{source: target}`` in
+    target order; unlisted columns are dropped."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 def unique_lines(drop_lines: DataFrame) -> DataFrame:
     """Each (drop_id, file_name, line_no) once: a file delivered twice keeps
     the line of its earliest delivery, with that ``arrived_at``."""
@@ -106,3 +112,41 @@ def extract_rows(lines_with_fields: DataFrame, file_name: str,
     rows = project_fields(lines_with_fields.filter(F.col("file_name") == file_name), layout,
                           keep=keep)
     return rows.filter(~F.col("short")).drop("short")
+
+
+def read_extract(spark: SparkSession, path: str, layout: Layout, sep: str = ",",
+                 header: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read one delimited extract (a file or folder of text files).
+
+    Returns (rows, rejects): rows has the layout's named fields; rejects has
+    the raw lines shorter than the layout. Header lines are removed wherever
+    they occur; without ``header`` the first line of the input is taken as
+    the header (one small job reads it).
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if header is None:
+        first = lines.limit(1).collect()
+        header = first[0]["line"] if first else ""
+    body = drop_header_rows(lines, header, col="line").withColumn("fields", split_fields("line", sep))
+    projected = project_fields(body, layout, keep=("line",))
+    rows = projected.filter(~F.col("short")).drop("short", "line")
+    rejects = (projected.filter(F.col("short")).select("line")
+               .withColumn("field_count", F.size(split_fields("line", sep)).cast("int"))
+               .withColumn("expected", F.lit(layout.width)))
+    return rows, rejects
+
+
+def read_extract_folder(spark: SparkSession, folder: str, files=None) -> dict[str, DataFrame]:
+    """The extracts of one drop folder (``A01.csv`` ... ``badges.csv``) as
+    DataFrames named by table; files that are absent are skipped."""
+    out = {}
+    for name in files or LAYOUTS:
+        layout = LAYOUTS[name]
+        try:
+            rows, _ = read_extract(spark, f"{folder.rstrip('/')}/{name}", layout)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                continue
+            raise
+        out[layout.table] = rows
+    return out
