@@ -38,7 +38,7 @@ STORED_LINES_SCHEMA = LINES_SCHEMA + ", batch bigint"
 LOG_SCHEMA = ("drop_id string, completed_at timestamp_ntz, load_order int, "
               "accepted_lines bigint, rejected_lines bigint")
 ROW_ORDER = ["line_no"]
-MERGE_THREADS = 4
+MERGE_THREADS = 8
 # Keyed tables a drop load merges into.
 TARGET_TABLES = ("person_master", "appointment_history", "rank_history", "qualification_history",
                  "education_history", "award_history", "exit_records", "family_relations",
