@@ -10,6 +10,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.operators.months import month_calendar
 from rosterflow.plans import analytics, careers, drops, keys_and_labels, pipelines, staffing
@@ -468,3 +469,67 @@ def exit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Extracts(spark, data_dir)
     return predict(src.persons, src.appointments, src.ranks, src.awards, src.exits,
                    reference_year=int(REFERENCE_DATE[:4]))
+
+
+def load_text_extracts(spark: SparkSession, folder: str, warehouse: str | None = None,
+                       run_ts=DEFAULT_RUN_TS, calendar: DataFrame | None = None) -> DataFrame:
+    """Full load from a folder of delimited extracts (``A01.csv`` ... ``B01.csv``,
+    ``badges.csv``, ``unit_codes.csv`` and the ``;``-separated
+    ``dictionary.csv``): every conformed table and the staffing report are
+    upserted into ``warehouse``, short lines go to ``extract_rejects``.
+    Returns one row per target table with its row count."""
+    from rosterflow.sources.delimited import read_extract
+    from rosterflow.sources.layouts import (DICTIONARY_LAYOUT, DICTIONARY_SEPARATOR, LAYOUTS,
+                                            UNIT_CODES_LAYOUT)
+    root = (warehouse or new_work_dir(spark, "text_load")).rstrip("/")
+    base = folder.rstrip("/")
+    ext, rejects = {}, []
+    for name, layout in LAYOUTS.items():
+        rows, bad = read_extract(spark, f"{base}/{name}", layout)
+        ext[layout.table] = rows
+        rejects.append(bad.withColumn("file_name", F.lit(name)))
+    dictionary, _ = read_extract(spark, f"{base}/{DICTIONARY_LAYOUT.file_name}", DICTIONARY_LAYOUT,
+                                 sep=DICTIONARY_SEPARATOR)
+    unit_codes, _ = read_extract(spark, f"{base}/{UNIT_CODES_LAYOUT.file_name}", UNIT_CODES_LAYOUT)
+    all_rejects = rejects[0]
+    for r in rejects[1:]:
+        all_rejects = all_rejects.unionByName(r)
+    all_rejects.write.mode("overwrite").parquet(f"{root}/extract_rejects")
+    badges = ext["badges"]
+    tables = {
+        "person_master": (pipelines.person_master(ext["persons"], dictionary, badges, run_ts), ["created_at"]),
+        "appointment_history": (pipelines.appointment_history(ext["appointments"], ext["units"], badges, run_ts),
+                                ["created_at"]),
+        "rank_history": (pipelines.rank_history(ext["ranks"], dictionary, badges, run_ts), ["created_at"]),
+        "qualification_history": (pipelines.qualification_history(ext["qualifications"], badges, run_ts),
+                                  ["created_at"]),
+        "education_history": (pipelines.education_history(ext["education"], badges, run_ts), ["created_at"]),
+        "award_history": (pipelines.award_history(ext["awards"], badges, run_ts), ["created_at"]),
+        "exit_records": (pipelines.exit_records(ext["exits"], badges, run_ts), ["created_at"]),
+        "family_relations": (pipelines.family_relations(ext["family"], dictionary, badges, run_ts),
+                             ["created_at"]),
+        "career_timeline": (careers.career_timeline(ext["persons"], badges), []),
+        "unit_master": (pipelines.unit_master(ext["units"], unit_codes, run_ts), ["unit_name", "created_at"]),
+        "unit_quotas": (pipelines.unit_quotas(ext["units"], run_ts), ["created_at"]),
+    }
+    counts = []
+    for table, (df, insert_only) in tables.items():
+        merged = merge_into_snapshot(df, f"{root}/{table}", "row_key", insert_only=insert_only)
+        counts.append(merged.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
+    cal = calendar if calendar is not None else default_calendar(spark)
+    report = staffing.staffing_report(ext["appointments"], ext["units"], cal)
+    merged = merge_into_snapshot(report, f"{root}/staffing_report", "row_key",
+                                 update_cols=["headcount", "arrivals", "departures"])
+    counts.append(merged.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("staffing_report").alias("table"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def appointment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments the staffing report cannot use, with the reason: a blank
+    or unreadable start, or an unreadable end."""
+    src = Extracts(spark, data_dir)
+    return staffing.rejected_appointments(src.appointments).select(
+        "person_id", "unit_name", "title", "start_date", "end_date", "status", "reason")

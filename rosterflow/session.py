@@ -14,8 +14,12 @@ def build_session(master: str | None = None, app_name: str = "rosterflow",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time.
 
-    On a cluster leave ``master`` unset and let spark-submit decide; size
-    ``spark.sql.shuffle.partitions`` to the data (AQE coalesces small ones).
+    On a cluster leave ``master`` unset and let spark-submit decide. Size
+    ``shuffle_partitions`` so that the largest shuffle (appointments keyed by
+    row key, drop lines by file and line) gives partitions of a few hundred
+    megabytes: roughly input bytes / 256 MB. Adaptive execution then coalesces
+    small partitions toward the advisory size and splits skewed join
+    partitions (a unit or person holding a large share of the rows).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +28,11 @@ def build_session(master: str | None = None, app_name: str = "rosterflow",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        # Whole-stage code generation for everything; Arrow only matters for
+        # the exit model's scoring output and small test fixtures.
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }

@@ -57,6 +57,13 @@ LAYOUTS = {
     "badges.csv": Layout("badges.csv", "badges", 2, ((0, "person_id"), (1, "badge"))),
 }
 
+# Reference files of a full extract: the code dictionary is ';'-separated.
+DICTIONARY_LAYOUT = Layout("dictionary.csv", "code_dictionary", 8, (
+    (4, "entry_id"), (5, "label"), (6, "domain"), (7, "code")))
+DICTIONARY_SEPARATOR = ";"
+UNIT_CODES_LAYOUT = Layout("unit_codes.csv", "unit_codes", 5, (
+    (0, "entry_id"), (1, "unit_code"), (2, "external_code"), (4, "sort_order")))
+
 # Files a drop must hold before it is loaded; A15 and A99 are required but not parsed.
 REQUIRED_FILES = ("A01.csv", "A02.csv", "A05.csv", "A06.csv", "A08.csv", "A14.csv", "A15.csv",
                   "A30.csv", "A36.csv", "A99.csv", "B01.csv", "badges.csv")
