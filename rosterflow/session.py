@@ -30,8 +30,7 @@ def build_session(master: str | None = None, app_name: str = "rosterflow",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.files.maxPartitionBytes": "256m",
-        # Whole-stage code generation for everything; Arrow only matters for
-        # the exit model's scoring output and small test fixtures.
+        # Arrow batches when small results move to pandas.
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

@@ -88,3 +88,22 @@ def test_ingest_log_matches_sql(spark, odd, landing, tmp_path):
     log = load_log(spark, ctx.state_dir).select("drop_id", "completed_at", "load_order", "accepted_lines",
                                                 "rejected_lines")
     assert_matches(log, odd, stream_sql("ingest_drops"))
+
+
+def test_replayed_drop_load_changes_nothing(spark, odd, tmp_path):
+    """A drop loaded again (as after a failure before its log entry) leaves
+    every keyed table as it was, created_at included."""
+    from pyspark.sql import functions as F
+
+    from rosterflow.plans.drops import complete_drops, load_order
+    from rosterflow.streaming.drops import TARGET_TABLES, load_drop
+    src = Extracts(spark, odd)
+    ctx = DropContext(state_dir=str(tmp_path / "state"), warehouse=str(tmp_path / "wh"),
+                      dictionary=src.code_dictionary, units=src.units, unit_codes=src.unit_codes)
+    first = load_order(complete_drops(src.drop_lines)).orderBy("load_order").first()
+    raw = src.drop_lines.filter(F.col("drop_id") == first["drop_id"])
+    load_drop(spark, ctx, first["drop_id"], first["completed_at"], 1, raw=raw)
+    before = {t: sorted(map(tuple, read_snapshot(spark, f"{ctx.warehouse}/{t}").collect())) for t in TARGET_TABLES}
+    load_drop(spark, ctx, first["drop_id"], first["completed_at"], 1, raw=raw)
+    for t in TARGET_TABLES:
+        assert sorted(map(tuple, read_snapshot(spark, f"{ctx.warehouse}/{t}").collect())) == before[t], t
