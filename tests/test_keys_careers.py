@@ -39,3 +39,8 @@ def test_career_gaps(spark):
     ], "name string, person_id string, career_text string")
     got = sorted(tuple(r) for r in career_gaps(persons).collect())
     assert got == [("P1", "2005.07", "2005.10", 3), ("P1", "2009.01", "2010.03", 14)]
+
+
+def test_career_timeline_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches(jobs.career_timeline(spark, folder), folder, read_sql("career_timeline"))
