@@ -119,21 +119,21 @@ def person_dossier(persons: DataFrame, appointments: DataFrame, ranks: DataFrame
     """One nested record per person: names, posts, ranks, award and relative
     counts. Each part is aggregated per person first, so the joins are
     one-to-one on person_id."""
-    ids = persons.select("person_id").distinct()
-    names = (persons.select("person_id", "name").distinct()
-             .groupBy("person_id").agg(F.array_sort(F.collect_list("name")).alias("names")))
+    # Every person row has a name, so the names aggregate also lists the people.
+    # Each part is one aggregate on person_id (sets deduplicate map-side), and
+    # the joins reuse that partitioning.
+    names = persons.groupBy("person_id").agg(F.array_sort(F.collect_set("name")).alias("names"))
     post = F.struct("unit_name", "title", "start_date", "end_date", "status")
-    posts = (appointments.select("person_id", post.alias("p")).distinct()
-             .groupBy("person_id").agg(F.array_sort(F.collect_list("p")).alias("posts")))
-    rank_sorted = (ranks.select("person_id", F.struct("approved_date", "rank_label").alias("r")).distinct()
-                   .groupBy("person_id").agg(F.array_sort(F.collect_list("r")).alias("r")))
+    posts = appointments.groupBy("person_id").agg(F.array_sort(F.collect_set(post)).alias("posts"))
+    rank_sorted = ranks.groupBy("person_id").agg(
+        F.array_sort(F.collect_set(F.struct("approved_date", "rank_label"))).alias("r"))
     ranks_out = rank_sorted.select("person_id", F.transform("r", lambda x: F.struct(
         x["rank_label"].alias("rank_label"), x["approved_date"].alias("approved_date"))).alias("ranks"))
     award_n = awards.distinct().groupBy("person_id").agg(F.count(F.lit(1)).alias("awards"))
     family_n = family.distinct().groupBy("person_id").agg(F.count(F.lit(1)).alias("relatives"))
     post_type = "array<struct<unit_name:string,title:string,start_date:string,end_date:string,status:string>>"
     rank_type = "array<struct<rank_label:string,approved_date:string>>"
-    out = (ids.join(names, "person_id", "left").join(posts, "person_id", "left")
+    out = (names.join(posts, "person_id", "left")
            .join(ranks_out, "person_id", "left").join(award_n, "person_id", "left")
            .join(family_n, "person_id", "left"))
     return out.select(
