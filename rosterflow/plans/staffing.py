@@ -169,10 +169,15 @@ def measures_from_events(events: DataFrame, cal: Calendar) -> DataFrame:
     return expand_running(events, cal, ["unit_code"], "headcount", carry=["arrivals", "departures"])
 
 
-def report_measures(appointments: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
+def as_calendar(calendar) -> Calendar:
+    """A prepared ``Calendar`` from a calendar DataFrame (or one already prepared)."""
+    return calendar if isinstance(calendar, Calendar) else Calendar(calendar)
+
+
+def report_measures(appointments: DataFrame, units: DataFrame, calendar) -> DataFrame:
     """Headcount, arrivals and departures per calendar month and unit, from one
     scan and one aggregation of the appointments."""
-    cal = Calendar(calendar)
+    cal = as_calendar(calendar)
     dated = dated_appointments(appointments, units)
     if cal.empty:
         return dated.sparkSession.createDataFrame(
@@ -188,6 +193,6 @@ def report_rows(measures: DataFrame, units: DataFrame) -> DataFrame:
             .select(*REPORT_COLUMNS))
 
 
-def staffing_report(appointments: DataFrame, units: DataFrame, calendar: DataFrame) -> DataFrame:
+def staffing_report(appointments: DataFrame, units: DataFrame, calendar) -> DataFrame:
     """The monthly staffing report keyed by SHA-1 of month and unit code."""
     return report_rows(report_measures(appointments, units, calendar), units)

@@ -2,13 +2,16 @@
 
 Parquet files cannot be updated in place, so a merge reads the current
 version, joins it with the source on the key and writes the result as the
-next version. A version counts only once its ``_SUCCESS`` marker exists, so a
-failed or lost write never becomes visible, and the version being read is
-never overwritten.
+next version. A version counts only once it is recorded in the table's commit
+log, which is appended after the data write succeeds, so a failed or lost
+write never becomes visible, and the version being read is never overwritten.
+Each table is meant to have one writing process at a time.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -19,17 +22,30 @@ VERSION_DIR = "version="
 COMMIT_LOG = "_commits"
 
 
+# Versions this process has read or committed, per table path. A table has a
+# single writer, so after the first read the log need not be read again.
+_KNOWN_VERSIONS: dict[str, list[int]] = {}
+_KNOWN_LOCK = threading.Lock()
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Version numbers of the table whose write completed, from its commit log.
 
     The log is a small Parquet table appended to only after a version's data
     write has succeeded, so a failed write never becomes visible.
     """
+    with _KNOWN_LOCK:
+        if table_path in _KNOWN_VERSIONS:
+            return list(_KNOWN_VERSIONS[table_path])
     try:
         log = spark.read.parquet(f"{table_path}/{COMMIT_LOG}")
+        versions = sorted(r["version"] for r in log.select("version").distinct().collect())
     except AnalysisException:
-        return []
-    return sorted(r["version"] for r in log.select("version").distinct().collect())
+        versions = []
+    if versions:
+        with _KNOWN_LOCK:
+            _KNOWN_VERSIONS[table_path] = versions
+    return list(versions)
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -50,6 +66,8 @@ def write_snapshot(df: DataFrame, table_path: str, versions: list[int] | None =
     df.write.mode("overwrite").parquet(path)
     (spark.createDataFrame([(nxt, path)], "version int, path string")
      .coalesce(1).write.mode("append").parquet(f"{table_path}/{COMMIT_LOG}"))
+    with _KNOWN_LOCK:
+        _KNOWN_VERSIONS[table_path] = sorted(set(versions) | {nxt})
     return path
 
 

@@ -56,6 +56,15 @@ class DropContext:
     calendar_first: str = "201901"
     calendar_last: str = "202606"
     tables: dict = field(default_factory=dict)
+    _calendar: object = None
+
+    def calendar(self):
+        """The report calendar, prepared once per run."""
+        if self._calendar is None:
+            from rosterflow.operators.months import Calendar
+            spark = self.units.sparkSession
+            self._calendar = Calendar(month_calendar(spark, self.calendar_first, self.calendar_last))
+        return self._calendar
 
     @property
     def log_path(self) -> str:
@@ -85,13 +94,18 @@ def load_log(spark: SparkSession, state_dir: str) -> DataFrame:
     return log.dropDuplicates(["drop_id"])
 
 
-def drop_tables(lines: DataFrame, ctx: DropContext, run_ts) -> dict[str, tuple[DataFrame, list[str]]]:
+def drop_units(lines: DataFrame, ctx: DropContext) -> DataFrame:
+    """The unit lookup of a drop: the unit table plus the drop's B01 rows."""
+    return ctx.units.select(*pipelines.UNIT_SOURCE_COLUMNS).unionByName(
+        extract_rows(lines, "B01.csv").select(*pipelines.UNIT_SOURCE_COLUMNS))
+
+
+def drop_tables(lines: DataFrame, ctx: DropContext, run_ts,
+                units: DataFrame | None = None) -> dict[str, tuple[DataFrame, list[str]]]:
     """Conformed tables of one drop's data lines, with their insert-only columns."""
-    spark = lines.sparkSession
     ext = {name: extract_rows(lines, name) for name in LAYOUTS}
     badges = ext["badges.csv"].select("person_id", "badge")
-    units = ctx.units.select(*pipelines.UNIT_SOURCE_COLUMNS).unionByName(
-        ext["B01.csv"].select(*pipelines.UNIT_SOURCE_COLUMNS))
+    units = units if units is not None else drop_units(lines, ctx)
     insert_only = ["created_at"]
     persons = ext["A01.csv"]
     out = {
@@ -115,8 +129,7 @@ def drop_tables(lines: DataFrame, ctx: DropContext, run_ts) -> dict[str, tuple[D
                         ["unit_name", "created_at"]),
         "unit_quotas": (pipelines.unit_quotas(ext["B01.csv"], run_ts, ROW_ORDER), insert_only),
     }
-    calendar = month_calendar(spark, ctx.calendar_first, ctx.calendar_last)
-    out["staffing_report"] = (staffing.staffing_report(ext["A02.csv"], units, calendar), [])
+    out["staffing_report"] = (staffing.staffing_report(ext["A02.csv"], units, ctx.calendar()), [])
     return out
 
 
@@ -152,10 +165,15 @@ def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at,
         else:
             merge_into_snapshot(df, f"{ctx.warehouse}/{table}", "row_key", insert_only=insert_only)
 
+    # The unit lookup is small and feeds several joins: cache it for this drop.
+    units = drop_units(parsed, ctx).cache()
     # The table merges of one drop are independent Spark jobs; running them
     # from a few threads lets the scheduler overlap them. Any failure propagates.
-    with ThreadPoolExecutor(max_workers=MERGE_THREADS) as pool:
-        list(pool.map(merge, drop_tables(parsed, ctx, completed_at).items()))
+    try:
+        with ThreadPoolExecutor(max_workers=MERGE_THREADS) as pool:
+            list(pool.map(merge, drop_tables(parsed, ctx, completed_at, units).items()))
+    finally:
+        units.unpersist()
     stamp = F.date_format(F.lit(completed_at).cast("timestamp"), "yyyyMMddHHmm")
     (lines.withColumn("load_stamp", stamp)
      .select("load_stamp", "drop_id", "file_name", "line_no", "arrived_at", "line")
