@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterflow.functions.keys import is_blank
 
 DIGITS_8_6_4 = r"^(\d{8}|\d{6}|\d{4})$"
 
@@ -49,17 +48,6 @@ def date_readable(c) -> Column:
     return F.coalesce(_col(c).rlike(DIGITS_8_6_4), F.lit(False))
 
 
-def end_readable(c) -> Column:
-    """An end date is usable when blank (open) or an 8-, 6- or 4-digit date."""
-    return is_blank_text(c) | date_readable(c)
-
-
-def is_blank_text(c) -> Column:
-    """NULL or empty text (a field that was left out)."""
-    c = _col(c)
-    return c.isNull() | (c == "")
-
-
 def month_index(month_text) -> Column:
     """``yyyyMM`` text to a month number (year * 12 + month - 1)."""
     m = _col(month_text)

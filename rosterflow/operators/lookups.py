@@ -81,14 +81,15 @@ def badge_lookup(badges: DataFrame) -> DataFrame:
 
 
 def with_badge(df: DataFrame, badges: DataFrame) -> DataFrame:
-    """Left-join the badge of each row's person_id (NULL when none)."""
-    lut = badge_lookup(badges).withColumnRenamed("person_id", "__badge_pid")
-    return df.join(lut, df["person_id"] == lut["__badge_pid"], "left").drop("__badge_pid")
+    """Left-join the badge of each row's person_id (NULL when none). The badge
+    table grows with staff, so the join is left to Spark's size-based choice."""
+    from rosterflow.operators.conform import lookup_join
+    return lookup_join(df, badge_lookup(badges), "person_id", ["badge"])
 
 
 def with_unit(df: DataFrame, units: DataFrame, how: str = "inner",
               cols=("unit_code", "unit_short_name")) -> DataFrame:
     """Join units by exact unit_name; a name under two codes gives a row for each."""
-    lut = distinct_units(units).select(F.col("unit_name").alias("__unit_name"), *cols)
-    lut = bounded_broadcast(lut)
-    return df.join(lut, df["unit_name"] == lut["__unit_name"], how).drop("__unit_name")
+    from rosterflow.operators.conform import lookup_join
+    lut = distinct_units(units).select("unit_name", *cols)
+    return lookup_join(df, lut, "unit_name", list(cols), how=how, broadcast=fits_broadcast(lut))

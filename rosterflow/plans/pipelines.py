@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.keys import audit_text, row_key
-from rosterflow.functions.text import name_initials, recode, yes_no_flag
+from rosterflow.operators.conform import (add_audit_times, add_name_initials, add_resource_path,
+                                          add_row_key, recode_flags, recode_values)
 from rosterflow.operators.dedup import greatest_per_key, latest_per_key
 from rosterflow.operators.lookups import (bounded_broadcast, dictionary_slice, distinct_units,
                                           fits_broadcast, with_badge)
@@ -102,16 +102,14 @@ def keyed(df: DataFrame, key_fields: list[str], columns: list[str],
     """Add the row key and keep one row per key: the greatest in ``columns``
     order, or with ``order_by`` (for rows from file drops) the latest by those
     columns."""
-    df = df.withColumn("row_key", row_key(*key_fields))
+    df = add_row_key(df, key_fields)
     if order_by:
         return latest_per_key(df, "row_key", order_by, columns)
     return greatest_per_key(df, "row_key", columns)
 
 
 def audited(df: DataFrame, run_ts, updated: bool = True) -> DataFrame:
-    ts = audit_text(run_ts)
-    df = df.withColumn("created_at", ts)
-    return df.withColumn("updated_at", ts) if updated else df
+    return add_audit_times(df, run_ts, updated)
 
 
 def person_master(persons: DataFrame, dictionary: DataFrame, badges: DataFrame,
@@ -131,10 +129,10 @@ def conform_persons(persons: DataFrame, dictionary: DataFrame, badges: DataFrame
     row_key, before one row per key is chosen (other columns pass through)."""
     df = with_codes(persons, dictionary, PERSON_CODES, required={"sex_label"})
     df = with_badge(df, badges)
-    df = (df.withColumn("name_initials", name_initials("name"))
-          .withColumn("photo_path", F.format_string(PHOTO_TEMPLATE, F.col("person_id"))))
+    df = add_name_initials(df, "name")
+    df = add_resource_path(df, "person_id", PHOTO_TEMPLATE, "photo_path")
     df = audited(df, run_ts, updated=False)
-    return df.withColumn("row_key", row_key(*KEY_FIELDS["person_master"]))
+    return add_row_key(df, KEY_FIELDS["person_master"])
 
 
 def appointment_history(appointments: DataFrame, units: DataFrame, badges: DataFrame,
@@ -146,8 +144,7 @@ def appointment_history(appointments: DataFrame, units: DataFrame, badges: DataF
                                        "unit_code", "unit_short_name")
     df = appointments.join(bounded_broadcast(lut), appointments["unit_name"] == F.col("__unit_name"),
                            "left").drop("__unit_name")
-    for flag in APPOINTMENT_FLAGS:
-        df = df.withColumn(flag, yes_no_flag(flag))
+    df = recode_flags(df, APPOINTMENT_FLAGS)
     df = audited(with_badge(df, badges), run_ts)
     return keyed(df, KEY_FIELDS["appointment_history"], APPOINTMENT_COLUMNS, order_by)
 
@@ -205,7 +202,7 @@ def unit_master(units: DataFrame, unit_codes: DataFrame, run_ts: datetime | str,
     codes = unit_codes.select(F.col("unit_code").alias("__code"), "external_code", "sort_order")
     df = distinct_units(units)
     df = df.join(bounded_broadcast(codes), df["unit_code"] == F.col("__code"), "left").drop("__code")
-    df = df.withColumn("district_code", recode("district_label", DISTRICT_RECODE, ""))
+    df = recode_values(df, "district_label", DISTRICT_RECODE, "", out="district_code")
     df = audited(df, run_ts)
     return keyed(df, KEY_FIELDS["unit_master"], UNIT_COLUMNS, order_by)
 
