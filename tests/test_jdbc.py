@@ -61,3 +61,26 @@ def test_reload_keeps_definition(spark):
     # The declared VARCHAR(10) survived the reload: a longer value is refused.
     with pytest.raises(Exception):
         jdbc_append(spark.createDataFrame([("abcdefghijklmnop", 3)], "k string, n int"), db, "r")
+
+
+def test_parquet_and_database_merges_agree(spark, odd, tmp_path):
+    from rosterflow.plans import pipelines
+    from rosterflow.sources.snapshots import merge_into_snapshot
+    from rosterflow.sources.tables import Extracts
+    src = Extracts(spark, odd)
+    first = pipelines.unit_master(src.units, src.unit_codes, "2026-01-01 00:00:00")
+    # A second load that renames every unit: unit_name is insert-only.
+    from pyspark.sql import functions as F
+    renamed = src.units.withColumn("unit_name", F.concat("unit_name", F.lit("*")))
+    second = pipelines.unit_master(renamed,
+                                   src.unit_codes, "2026-02-01 00:00:00")
+    db = _db()
+    path = str(tmp_path / "units")
+    for rows in (first, second):
+        jdbc_upsert(rows, db, "unit_master", "row_key", insert_only=["unit_name", "created_at"])
+        merge_into_snapshot(rows, path, "row_key", insert_only=["unit_name", "created_at"])
+    from rosterflow.sources.snapshots import read_snapshot
+    a = sorted(map(tuple, jdbc_scan(spark, db, "unit_master").select(*first.columns).collect()))
+    b = sorted(map(tuple, read_snapshot(spark, path).collect()))
+    assert a == b
+    assert all(not r[1].endswith("*") and r[7] == "2026/01/01 00:00:00" and r[8] == "2026/02/01 00:00:00" for r in b)
