@@ -23,6 +23,7 @@ def _drop(spark, rows):
 
 
 def test_incomplete_and_late_drop(spark):
+    # Made-up drops for the test: one complete, one never given A15.
     files = ["A01.csv", "A02.csv", "A05.csv", "A06.csv", "A08.csv", "A14.csv", "A15.csv",
              "A30.csv", "A36.csv", "A99.csv", "B01.csv", "badges.csv"]
     rows = [("d1", f, "2026-01-01 10:00:00", 1, "h") for f in files]
@@ -36,6 +37,7 @@ def test_incomplete_and_late_drop(spark):
 
 
 def test_header_bom_and_short_rows(spark):
+    # Made-up extract lines for the test, with a BOM, a repeated header and a short row.
     rows = [("d1", "A30.csv", "2026-01-01 10:00:00", 1, "﻿XM,JMSFHM,TCFS,TCSJ,TCHQX,PZDW"),
             ("d1", "A30.csv", "2026-01-01 10:00:00", 2, "a,1,退休,20200101,,"),
             ("d1", "A30.csv", "2026-01-01 10:00:00", 3, "XM,JMSFHM,TCFS,TCSJ,TCHQX,PZDW"),

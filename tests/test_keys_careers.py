@@ -13,6 +13,7 @@ def test_matches_sql(spark, sf001, odd, name):
 
 
 def test_row_key_golden(spark):
+    # Made-up identities for the test.
     df = spark.createDataFrame([("张三", "P001"), ("abcdefg", ""), (" ", "\t")], "name string, person_id string")
     from rosterflow.plans.keys_and_labels import row_key_index
     got = {(r.name, r.person_id): r.row_key for r in row_key_index(df).collect()}
@@ -22,6 +23,7 @@ def test_row_key_golden(spark):
 
 
 def test_career_timeline_marker_and_drops(spark):
+    # Made-up careers for the test.
     persons = spark.createDataFrame([
         ("甲", "P1", "（2006.03--2008.01在乙学院学习）|2015.04--   丁科科长|待业||"),
         ("乙", "P2", "2001.09--2005.07  甲大学学生"),  # no full-width parenthesis: skipped
@@ -34,6 +36,7 @@ def test_career_timeline_marker_and_drops(spark):
 
 
 def test_career_gaps(spark):
+    # Made-up career for the test.
     persons = spark.createDataFrame([
         ("甲", "P1", "2001.09--2005.07  学生|2005.10--2008.01  科员|2008.01--2009.01  科长|2010.03--  所长|2012.01--2013.01  处长"),
     ], "name string, person_id string, career_text string")

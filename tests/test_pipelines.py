@@ -21,6 +21,7 @@ def test_person_master_matches_sql_apart_from_initials(spark, odd):
 
 
 def test_name_initials_golden(spark):
+    # Made-up names for the test.
     names = ["张三", "李四", "王五", "赵六", "欧阳a1", "阿·布", "", "张 ä"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in df.select(name_initials("name")).collect()]

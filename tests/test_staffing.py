@@ -27,6 +27,7 @@ def test_active_months_count_to_headcount(spark, sf001):
 
 
 def test_golden_report(spark):
+    # Made-up appointments for the test, one per staffing rule.
     rows = [
         ("P001", "Alpha", "20180601", "在任", ""),
         ("P001", "Alpha", "20190310", "在任", ""),
