@@ -47,3 +47,8 @@ def test_career_gaps(spark):
 def test_career_timeline_matches_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_matches(jobs.career_timeline(spark, folder), folder, read_sql("career_timeline"))
+
+
+def test_career_gaps_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches(jobs.career_gaps(spark, folder), folder, read_sql("career_gaps"))
