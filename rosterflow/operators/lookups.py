@@ -51,23 +51,32 @@ def dictionary_slice(dictionary: DataFrame, domain: str, label_col: str = "label
 
 
 def encode_label(df: DataFrame, dictionary: DataFrame, label_col: str, domain: str,
-                 code_col: str, required: bool = False) -> DataFrame:
+                 code_col: str, required: bool = False, broadcast: bool | None = None) -> DataFrame:
     """Add ``code_col``: the code of ``label_col`` in ``domain`` by exact match.
 
     Unknown labels give NULL, or drop the row when ``required``. (domain,
     label) is unique in the dictionary, so the join never multiplies rows.
+    The slice is broadcast when the dictionary's size has been checked
+    (``broadcast`` None checks it here).
     """
+    if broadcast is None:
+        broadcast = fits_broadcast(dictionary)
     lut_label = f"__label_{code_col}"
-    lut = bounded_broadcast(dictionary_slice(dictionary, domain, lut_label, code_col))
+    lut = dictionary_slice(dictionary, domain, lut_label, code_col)
+    if broadcast:
+        lut = F.broadcast(lut)
     how = "inner" if required else "left"
-    joined = df.join(lut, df[label_col] == lut[lut_label], how)
-    return joined.drop(lut_label)
+    return df.join(lut, df[label_col] == lut[lut_label], how).drop(lut_label)
 
 
-def encode_labels(df: DataFrame, dictionary: DataFrame, spec) -> DataFrame:
-    """Apply ``encode_label`` for each (label_col, domain, code_col) in ``spec``."""
+def encode_labels(df: DataFrame, dictionary: DataFrame, spec, required=()) -> DataFrame:
+    """Apply ``encode_label`` for each (label_col, domain, code_col) in
+    ``spec``; labels in ``required`` drop rows they cannot encode. The
+    dictionary's size is checked once for all of them."""
+    small = fits_broadcast(dictionary)
     for label_col, domain, code_col in spec:
-        df = encode_label(df, dictionary, label_col, domain, code_col)
+        df = encode_label(df, dictionary, label_col, domain, code_col,
+                          required=label_col in required, broadcast=small)
     return df
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from rosterflow.operators.conform import (add_audit_times, add_name_initials, add_resource_path,
                                           add_row_key, recode_flags, recode_values)
 from rosterflow.operators.dedup import greatest_per_key, latest_per_key
-from rosterflow.operators.lookups import (bounded_broadcast, dictionary_slice, distinct_units,
-                                          fits_broadcast, with_badge)
+from rosterflow.operators.lookups import (bounded_broadcast, distinct_units, encode_labels,
+                                          with_badge)
 
 PHOTO_TEMPLATE = "/res/j_header/%s.jpg"  # photo path of a person, by person_id
 DISTRICT_RECODE = {"云南昆明盘龙": "530103"}  # district label recoded to its region code
@@ -80,21 +80,8 @@ KEY_FIELDS = {
 
 
 def with_codes(df: DataFrame, dictionary: DataFrame, spec, required: set[str] | None = None) -> DataFrame:
-    """Replace-by-lookup of label columns: add each spec's code column.
-
-    The dictionary is checked once for size; its slices are then broadcast
-    (each slice is a subset of it), else joined by shuffle.
-    """
-    required = required or set()
-    small = fits_broadcast(dictionary)
-    for label_col, domain, code_col in spec:
-        lut_label = f"__lbl_{code_col}"
-        lut = dictionary_slice(dictionary, domain, lut_label, code_col)
-        if small:
-            lut = F.broadcast(lut)
-        how = "inner" if label_col in required else "left"
-        df = df.join(lut, df[label_col] == lut[lut_label], how).drop(lut_label)
-    return df
+    """Add each spec's code column by dictionary lookup (see ``encode_labels``)."""
+    return encode_labels(df, dictionary, spec, required=required or set())
 
 
 def keyed(df: DataFrame, key_fields: list[str], columns: list[str],
