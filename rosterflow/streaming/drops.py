@@ -174,7 +174,8 @@ def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at,
             list(pool.map(merge, drop_tables(parsed, ctx, completed_at, units).items()))
     finally:
         units.unpersist()
-    stamp = F.date_format(F.lit(completed_at).cast("timestamp"), "yyyyMMddHHmm")
+    # completed_at is the drop's naive wall-clock time; stamp it as such.
+    stamp = F.lit(completed_at.strftime("%Y%m%d%H%M"))
     (lines.withColumn("load_stamp", stamp)
      .select("load_stamp", "drop_id", "file_name", "line_no", "arrived_at", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

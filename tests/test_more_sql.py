@@ -107,3 +107,17 @@ def test_replayed_drop_load_changes_nothing(spark, odd, tmp_path):
     load_drop(spark, ctx, first["drop_id"], first["completed_at"], 1, raw=raw)
     for t in TARGET_TABLES:
         assert sorted(map(tuple, read_snapshot(spark, f"{ctx.warehouse}/{t}").collect())) == before[t], t
+
+
+def test_arrival_spread_ignores_daylight_saving(spark):
+    from datetime import datetime
+    # Made-up deliveries for the test, three wall-clock hours apart across a DST change.
+    rows = [("d1", "A01.csv", datetime(2026, 3, 8, 1, 0, 0)), ("d1", "A02.csv", datetime(2026, 3, 8, 4, 0, 0))]
+    lines = spark.createDataFrame(rows, "drop_id string, file_name string, arrived_at timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = monitors.arrival_summary(lines).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got.spread_seconds == 3 * 3600
