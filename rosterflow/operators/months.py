@@ -1,9 +1,9 @@
 """Month calendars and month-end interval counting.
 
 A post is held over a half-open range of month numbers ``[first, stop)``.
-Counting posts per key and month-end is done with +1/-1 deltas, a grouped sum
-and a running sum per key, then expanded only over the months where the count
-is positive. Work is proportional to the number of posts plus the number of
+Counting posts per key and month-end is done with +1/-1 deltas (see
+``plans.staffing.appointment_events``), a grouped sum and a running sum per
+key, then expanded only over the months where the count is positive. Work is proportional to the number of posts plus the number of
 output rows, never posts times months, and the per-key window sees at most one
 row per month.
 """
@@ -46,32 +46,6 @@ class Calendar:
         return self.lo is None
 
 
-def clamp_spans(spans: DataFrame, cal: Calendar, first: str = "first_idx",
-                stop: str = "stop_idx") -> DataFrame:
-    """Keep spans that overlap the calendar range and clamp their start to it."""
-    return (spans.filter((F.col(stop).isNull() | (F.col(stop) > F.lit(cal.lo)))
-                         & (F.col(first) <= F.lit(cal.hi)))
-            .withColumn(first, F.greatest(F.col(first), F.lit(cal.lo))))
-
-
-def span_counts(spans: DataFrame, cal: Calendar, keys: list[str], out: str = "headcount",
-                first: str = "first_idx", stop: str = "stop_idx") -> DataFrame:
-    """Rows of ``spans`` held at each calendar month-end, per ``keys``.
-
-    Returns ``month``, ``keys`` and ``out`` for counts above zero.
-    """
-    if cal.empty:
-        return spans.sparkSession.createDataFrame([], f"month string, {', '.join(k + ' string' for k in keys)}, {out} bigint")
-    s = clamp_spans(spans, cal, first, stop)
-    events = s.select(*keys, F.explode(F.array(
-        F.struct(F.col(first).alias("idx"), F.lit(1).alias("d")),
-        F.struct(F.col(stop).alias("idx"), F.lit(-1).alias("d")),
-    )).alias("e")).select(*keys, "e.idx", "e.d").filter(F.col("idx").isNotNull()
-                                                       & (F.col("idx") <= F.lit(cal.hi)))
-    deltas = events.groupBy(*keys, "idx").agg(F.sum("d").alias("d"))
-    return expand_running(deltas, cal, keys, out)
-
-
 def expand_running(deltas: DataFrame, cal: Calendar, keys: list[str], out: str,
                    carry: list[str] | None = None) -> DataFrame:
     """Running sum of ``d`` per key over month numbers, expanded to the calendar

@@ -26,7 +26,7 @@ from rosterflow.functions.dates import (date_readable, first_month_before, first
                                         pad_date, padded_date, real_month_index)
 from rosterflow.functions.keys import is_blank, row_key
 from rosterflow.operators.lookups import bounded_broadcast, distinct_units, with_unit
-from rosterflow.operators.months import Calendar, expand_running, span_counts
+from rosterflow.operators.months import Calendar, expand_running
 
 SERVING = "在任"  # status text of a post currently held
 ENDED = "已免"    # status text of a post that has been ended
@@ -80,10 +80,14 @@ def held_spans(dated: DataFrame) -> DataFrame:
 def monthly_headcount(appointments: DataFrame, units: DataFrame, calendar: DataFrame,
                       by: list[str] | None = None) -> DataFrame:
     """Posts held at each calendar month-end per unit (and ``by`` columns)."""
-    cal = Calendar(calendar)
+    cal = as_calendar(calendar)
     keys = ["unit_code", *(by or [])]
-    spans = held_spans(dated_appointments(appointments, units))
-    return span_counts(spans, cal, keys, "headcount")
+    dated = dated_appointments(appointments, units)
+    if cal.empty:
+        return dated.sparkSession.createDataFrame(
+            [], ", ".join(["month string"] + [f"{k} string" for k in keys] + ["headcount bigint"]))
+    events = appointment_events(dated, cal, keys, moves=False)
+    return expand_running(events, cal, keys, "headcount")
 
 
 def _month_counts(dated: DataFrame, key_col: str, cal: Calendar, out: str) -> DataFrame:
@@ -125,18 +129,21 @@ def active_months(appointments: DataFrame, units: DataFrame, calendar: DataFrame
             .select("person_id", "unit_code", "title", "start_date", "end_date", "status", "month"))
 
 
-def appointment_events(dated: DataFrame, cal: Calendar) -> DataFrame:
-    """Per (unit_code, month number) in the calendar range: the net change of
-    headcount ``d`` and the ``arrivals`` and ``departures`` counts.
+def appointment_events(dated: DataFrame, cal: Calendar, keys: list[str] | None = None,
+                       moves: bool = True) -> DataFrame:
+    """Per (keys, month number) in the calendar range: the net change of
+    headcount ``d`` and, with ``moves``, the ``arrivals`` and ``departures``
+    counts. ``keys`` defaults to the unit code.
 
     Every appointment emits its headcount deltas and its arrival and departure
     months as events, summed per (unit, month) with partial aggregation. The
     result is additive: events of new appointments can be summed into it.
     """
+    keys = keys or ["unit_code"]
     status = F.col("status")
     # Month numbers are computed once here and only referenced below.
     base = dated.select(
-        "unit_code", "status",
+        *keys, "status",
         first_month_before("start_key").alias("first"),
         F.when(status == ENDED, first_month_not_before("end_key")).alias("stop"),
         real_month_index("start_key").alias("arr"),
@@ -151,16 +158,16 @@ def appointment_events(dated: DataFrame, cal: Calendar) -> DataFrame:
     def ev(idx, dh, da, dd):
         return F.struct(idx.alias("idx"), F.lit(dh).alias("dh"), F.lit(da).alias("da"), F.lit(dd).alias("dd"))
 
-    events = (base.select("unit_code", F.explode(F.array(
-        ev(h_first, 1, 0, 0),
-        ev(h_stop, -1, 0, 0),
-        ev(F.col("arr"), 0, 1, 0),
-        ev(F.col("dep"), 0, 0, 1),
-    )).alias("e"))
-        .select("unit_code", "e.*")
-        .filter(F.col("idx").between(cal.lo, cal.hi)))
-    return events.groupBy("unit_code", "idx").agg(
-        F.sum("dh").alias("d"), F.sum("da").alias("arrivals"), F.sum("dd").alias("departures"))
+    kinds = [ev(h_first, 1, 0, 0), ev(h_stop, -1, 0, 0)]
+    if moves:
+        kinds += [ev(F.col("arr"), 0, 1, 0), ev(F.col("dep"), 0, 0, 1)]
+    events = (base.select(*keys, F.explode(F.array(*kinds)).alias("e"))
+              .select(*keys, "e.*")
+              .filter(F.col("idx").between(cal.lo, cal.hi)))
+    sums = [F.sum("dh").alias("d")]
+    if moves:
+        sums += [F.sum("da").alias("arrivals"), F.sum("dd").alias("departures")]
+    return events.groupBy(*keys, "idx").agg(*sums)
 
 
 def measures_from_events(events: DataFrame, cal: Calendar) -> DataFrame:
