@@ -47,3 +47,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_scan_delimited_keeps_blanks(spark, tmp_path):
+    from rosterflow.sources.delimited import scan_delimited
+    path = tmp_path / "units.txt"
+    path.write_text("a;b;;\n;x;y;\n", encoding="utf-8")
+    rows = [r.fields for r in scan_delimited(spark, str(path), sep=";").collect()]
+    assert sorted(rows) == [["", "x", "y", ""], ["a", "b", "", ""]]
+
+
+def test_month_key_and_contains(spark):
+    from rosterflow.operators.columns import filter_contains
+    from rosterflow.operators.conform import add_month_key
+    df = spark.createDataFrame([("20190315",), ("201902",), ("2019",), ("2019-03-15",), ("",), (None,)], "d string")
+    got = [r.m for r in add_month_key(df, "d", "m").collect()]
+    assert got == ["201903", "201902", "201901", None, None, None]
+    assert filter_contains(df, "d", "-").count() == 1
+
+
+def test_build_session_turns_on_adaptive_execution(spark):
+    from rosterflow.session import build_session
+    session = build_session(app_name="rosterflow-tests")
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
