@@ -67,3 +67,8 @@ def test_merge_drop_persons_keeps_created_at(spark, odd):
     assert joined.filter(F.col("created_at") != F.col("c0")).count() == 0
     changes = jobs.person_change_log(spark, odd)
     assert set(changes.columns) == {"drop_id", "row_key", "is_new", "changed"}
+
+
+def test_person_change_log_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches(jobs.person_change_log(spark, folder), folder, read_sql("person_change_log"))
