@@ -9,7 +9,7 @@ EXACT = ["award_summary", "exit_summary", "duplicate_person_ids", "badge_conflic
          "orphan_history_rows", "id_number_check", "leadership_posts", "unit_staffing_vs_quota",
          "current_posts", "unit_transfers", "tenure_stats", "turnover_by_year", "age_profile",
          "headcount_by_district", "monthly_staffing_by_title", "unit_hierarchy_paths",
-         "rank_progression", "rank_at_month_end", "education_mix", "person_dossier"]
+         "rank_progression", "rank_at_month_end", "education_mix", "person_dossier", "approx_top_titles"]
 
 
 @pytest.mark.parametrize("name", EXACT)
