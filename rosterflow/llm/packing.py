@@ -31,6 +31,8 @@ from rosterflow.session import store
 CAPACITY = 4096
 #: Token that ends every document.
 END_ID = 1
+#: A special token of the tokenizer.
+SEPARATOR = "<|startoftext|>"
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: array<int>>>"
 
 
@@ -164,21 +166,38 @@ class WordIds(dict):
     are those of its words in a row.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core belongs to one task
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
 
     def of(self, text: str) -> bytes:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = list(set(words))
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(code.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        try:
+            return b"".join(map(self.__getitem__, words))
+        except KeyError:
+            self.learn(set(words))
+            return b"".join(map(self.__getitem__, words))
+
+    def learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = list(words)
+        # One call encodes all, with a token between them; words that hold its name go alone.
+        apart = [w for w in new if SEPARATOR not in w]
+        ids = self.encode(f" {SEPARATOR} ".join(apart))
+        ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(SEPARATOR)), len(ids)).tolist()
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(apart, ends):
+            self[word] = raw[4 * start:4 * end]
+            start = end + 1
+        for word in new:
+            if SEPARATOR in word:
+                self[word] = self.encode(word).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
 
 @cache

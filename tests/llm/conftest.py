@@ -9,7 +9,7 @@ ODD_ROWS = [
     (1, None, "en", "web", 0, "x"), (None, "", "en", None, 0, "x"), (2, "   \n\t ", None, "web", 5, None),
     (3, "one two three", "en", "", 13, "x"), (3, "one two three", "en", "", 13, "x"), (3, "One  TWO\nthree", "en", "a", 14, "x"),
     (None, "one two three four five six", "fr", None, 27, "x"), (None, "one two three four five six", "fr", None, 27, "x"),
-    (4, "é ß 日本語 \U0001F600 ́x <|endoftext|> it's", "en", "web", 40, "x"),
+    (4, "é ß 日本語 \U0001F600 ́x <|endoftext|> it's a<|startoftext|>b", "en", "web", 40, "x"),
     (5, "word " * 30_000, "en", "web", 150_000, "x"), (6, "A" * 70_000, "en", "web", 70_000, "x"),
 ]
 ODD_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
