@@ -14,20 +14,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large. Answers are remembered per query plan for
-    the life of the process, so a dimension used by many jobs is counted once.
+    the side turns out to be large. It runs anew each time, since tables grow.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -100,5 +93,5 @@ def with_unit(df: DataFrame, units: DataFrame, how: str = "inner",
               cols=("unit_code", "unit_short_name")) -> DataFrame:
     """Join units by exact unit_name; a name under two codes gives a row for each."""
     from rosterflow.operators.conform import lookup_join
-    lut = distinct_units(units).select("unit_name", *cols)
+    lut = units.select("unit_name", *cols).distinct()
     return lookup_join(df, lut, "unit_name", list(cols), how=how, broadcast=fits_broadcast(lut))

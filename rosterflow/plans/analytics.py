@@ -171,9 +171,9 @@ CURRENT_POST_COLUMNS = ["person_id", "name", "badge", "unit_code", "title", "sta
 
 
 def current_posts(appointments: DataFrame, units: DataFrame, badges: DataFrame, day: str) -> DataFrame:
-    """Who holds which post on ``day``; repeated rows once."""
+    """Who holds which post on ``day``: a row for each appointment, exactly repeated ones once."""
     held = held_on(dated8(appointments, units), day)
-    return with_badge(held, badges).select(*CURRENT_POST_COLUMNS).distinct()
+    return with_badge(held.distinct(), badges).select(*CURRENT_POST_COLUMNS)
 
 
 def leadership_posts(appointments: DataFrame, units: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def unit_staffing_vs_quota(appointments: DataFrame, units: DataFrame, day: str)
 def unit_transfers(appointments: DataFrame, units: DataFrame) -> DataFrame:
     """Moves between units: consecutive appointments of a person (by padded
     start, unit, title) in different units, counted per year of the later start."""
-    d = dated8(appointments, units).drop("end8").distinct()
+    d = dated8(appointments, units).select("person_id", "start8", "unit_code", "title").distinct()
     w = Window.partitionBy("person_id").orderBy("start8", "unit_code", "title")
     moves = (d.withColumn("from_unit", F.lag("unit_code").over(w))
              .filter(F.col("from_unit").isNotNull() & (F.col("from_unit") != F.col("unit_code"))))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.dates import (date_readable, first_month_before, first_month_not_before,
                                         pad_date, padded_date, real_month_index)
 from rosterflow.functions.keys import is_blank, row_key
-from rosterflow.operators.lookups import bounded_broadcast, distinct_units, with_unit
+from rosterflow.operators.lookups import bounded_broadcast, with_unit
 from rosterflow.operators.months import Calendar, expand_running
 
 SERVING = "在任"  # status text of a post currently held
@@ -194,7 +194,7 @@ def report_measures(appointments: DataFrame, units: DataFrame, calendar) -> Data
 
 def report_rows(measures: DataFrame, units: DataFrame) -> DataFrame:
     """Report rows: measures with the unit's short name and the row key."""
-    names = bounded_broadcast(distinct_units(units).select("unit_code", "unit_short_name"))
+    names = bounded_broadcast(units.select("unit_code", "unit_short_name").distinct())
     return (measures.join(names, "unit_code", "left")
             .withColumn("row_key", row_key("month", "unit_code"))
             .select(*REPORT_COLUMNS))

@@ -120,13 +120,13 @@ def read_extract(spark: SparkSession, path: str, layout: Layout, sep: str = ",",
 
     Returns (rows, rejects): rows has the layout's named fields; rejects has
     the raw lines shorter than the layout. Header lines are removed wherever
-    they occur; without ``header`` the first line of the input is taken as
-    the header (one small job reads it).
+    they occur; without ``header`` it is the first line of the first file by
+    name that has any (a small job reads it).
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     if header is None:
-        first = lines.limit(1).collect()
-        header = first[0]["line"] if first else ""
+        firsts = (spark.read.text(file).head() for file in sorted(lines.inputFiles()))
+        header = next((row["value"] for row in firsts if row), "")
     body = drop_header_rows(lines, header, col="line").withColumn("fields", split_fields("line", sep))
     projected = project_fields(body, layout, keep=("line",))
     rows = projected.filter(~F.col("short")).drop("short", "line")

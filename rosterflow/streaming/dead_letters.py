@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.sources.delimited import data_lines
+from rosterflow.sources.delimited import data_lines, split_fields
 from rosterflow.sources.layouts import LAYOUTS, REQUIRED_FILES
 
 # Date fields per extract, by layout name, checked for readable dates.
@@ -48,7 +48,11 @@ def dead_letters(lines: DataFrame) -> DataFrame:
     width = F.lit(None).cast("int")
     for name, layout in LAYOUTS.items():
         width = F.when(F.col("file_name") == name, F.lit(layout.width)).otherwise(width)
-    body = data_lines(lines.select("drop_id", "file_name", "arrived_at", "line_no", "line"))
+    lines = lines.select("drop_id", "file_name", "arrived_at", "line_no", "line")
+    # Only known files have a header.
+    unknown = ~F.col("file_name").isin(*known)
+    body = data_lines(lines.filter(~unknown)).unionByName(
+        lines.filter(unknown).withColumn("fields", split_fields("line")))
     reason = (F.when(~F.col("file_name").isin(*known), F.lit("unknown file"))
               .when(F.col("file_name").isin(*LAYOUTS) & (F.size("fields") < width), F.lit("short row")))
     date_reason = _date_reason()

@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.months import month_calendar
@@ -37,6 +37,7 @@ LINES_SCHEMA = "drop_id string, file_name string, arrived_at timestamp_ntz, line
 STORED_LINES_SCHEMA = LINES_SCHEMA + ", batch bigint"
 LOG_SCHEMA = ("drop_id string, completed_at timestamp_ntz, load_order int, "
               "accepted_lines bigint, rejected_lines bigint")
+EVENTS_SCHEMA = "unit_code string, idx int, d bigint, arrivals bigint, departures bigint"
 ROW_ORDER = ["line_no"]
 MERGE_THREADS = 8
 # Keyed tables a drop load merges into.
@@ -87,17 +88,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def load_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Drops loaded so far, one row each."""
+    """Drops loaded so far, one row each, ranked by completion whatever the order of loading."""
     log = _read_or_none(spark, f"{state_dir}/loaded")
     if log is None:
         return spark.createDataFrame([], LOG_SCHEMA)
-    return log.dropDuplicates(["drop_id"])
+    rank = F.row_number().over(Window.orderBy("completed_at", "drop_id"))  # a row per drop
+    return log.dropDuplicates(["drop_id"]).withColumn("load_order", rank.cast("int"))
 
 
 def drop_units(lines: DataFrame, ctx: DropContext) -> DataFrame:
-    """The unit lookup of a drop: the unit table plus the drop's B01 rows."""
-    return ctx.units.select(*pipelines.UNIT_SOURCE_COLUMNS).unionByName(
-        extract_rows(lines, "B01.csv").select(*pipelines.UNIT_SOURCE_COLUMNS))
+    """The unit lookup of a drop: its B01 rows, and the unit table for all other units."""
+    new = extract_rows(lines, "B01.csv").select(*pipelines.UNIT_SOURCE_COLUMNS)
+    old = ctx.units.select(*pipelines.UNIT_SOURCE_COLUMNS)
+    return old.join(new.select("unit_code"), "unit_code", "left_anti").unionByName(new)
 
 
 def drop_tables(lines: DataFrame, ctx: DropContext, run_ts,
@@ -129,12 +132,23 @@ def drop_tables(lines: DataFrame, ctx: DropContext, run_ts,
                         ["unit_name", "created_at"]),
         "unit_quotas": (pipelines.unit_quotas(ext["B01.csv"], run_ts, ROW_ORDER), insert_only),
     }
-    out["staffing_report"] = (staffing.staffing_report(ext["A02.csv"], units, ctx.calendar()), [])
     return out
 
 
-def _report_update_cols() -> list[str]:
-    return ["headcount", "arrivals", "departures"]
+def refresh_report(lines: DataFrame, ctx: DropContext, drop_id: str, units: DataFrame) -> None:
+    """Add a drop's appointments to the staffing report.
+
+    The report counts the appointments of all drops. Its events (changes per unit and
+    month) are stored for each drop and summed, so loading a drop again changes nothing.
+    """
+    spark, path = lines.sparkSession, f"{ctx.state_dir}/report_events"
+    dated = staffing.dated_appointments(extract_rows(lines, "A02.csv"), units)
+    staffing.appointment_events(dated, ctx.calendar()).write.mode("overwrite").parquet(f"{path}/drop_id={drop_id}")
+    sums = [F.sum(c).alias(c) for c in ("d", "arrivals", "departures")]
+    events = spark.read.schema(EVENTS_SCHEMA).parquet(path).groupBy("unit_code", "idx").agg(*sums)
+    report = staffing.report_rows(staffing.measures_from_events(events, ctx.calendar()), units)
+    merge_into_snapshot(report, f"{ctx.warehouse}/staffing_report", "row_key",
+                        update_cols=["headcount", "arrivals", "departures"])
 
 
 def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at, load_order: int,
@@ -159,11 +173,7 @@ def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at,
     rejects.write.mode("overwrite").parquet(f"{ctx.warehouse}/extract_rejects/drop_id={drop_id}")
     def merge(item):
         table, (df, insert_only) = item
-        if table == "staffing_report":
-            merge_into_snapshot(df, f"{ctx.warehouse}/{table}", "row_key",
-                                update_cols=_report_update_cols())
-        else:
-            merge_into_snapshot(df, f"{ctx.warehouse}/{table}", "row_key", insert_only=insert_only)
+        merge_into_snapshot(df, f"{ctx.warehouse}/{table}", "row_key", insert_only=insert_only)
 
     # The unit lookup is small and feeds several joins: cache it for this drop.
     units = drop_units(parsed, ctx).cache()
@@ -172,13 +182,14 @@ def load_drop(spark: SparkSession, ctx: DropContext, drop_id: str, completed_at,
     try:
         with ThreadPoolExecutor(max_workers=MERGE_THREADS) as pool:
             list(pool.map(merge, drop_tables(parsed, ctx, completed_at, units).items()))
+        refresh_report(parsed, ctx, drop_id, units)
     finally:
         units.unpersist()
     # completed_at is the drop's naive wall-clock time; stamp it as such.
     stamp = F.lit(completed_at.strftime("%Y%m%d%H%M"))
     (lines.withColumn("load_stamp", stamp)
      .select("load_stamp", "drop_id", "file_name", "line_no", "arrived_at", "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "load_stamp", "drop_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_stamp", "drop_id").parquet(f"{ctx.warehouse}/archive"))
     lines.unpersist()
     log_row = [(drop_id, completed_at, load_order, int(counts["a"] or 0), int(counts["r"] or 0))]
@@ -208,6 +219,18 @@ def process_batch(ctx: DropContext, batch: DataFrame, batch_id: int) -> None:
         load_drop(spark, ctx, row["drop_id"], row["completed_at"], done + i)
 
 
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of lines.
+
+    Files count however old they are: by default the stream would skip those a
+    week older than the newest one.
+    """
+    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
+
 def ingest_drops(spark: SparkSession, landing: str, ctx: DropContext, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None,
                  processing_time: str = "10 seconds"):
@@ -216,11 +239,7 @@ def ingest_drops(spark: SparkSession, landing: str, ctx: DropContext, checkpoint
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query polls every ``processing_time``.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(ctx, df, bid))
+    writer = (read_landing(spark, landing, max_files_per_trigger).writeStream.foreachBatch(lambda df, bid: process_batch(ctx, df, bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time)

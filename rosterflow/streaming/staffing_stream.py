@@ -22,10 +22,7 @@ from rosterflow.plans import staffing
 from rosterflow.plans.drops import drop_status
 from rosterflow.sources.delimited import data_lines, extract_rows, unique_lines
 from rosterflow.sources.snapshots import merge_into_snapshot, read_snapshot
-from rosterflow.streaming.drops import LINES_SCHEMA
-
-EVENTS_SCHEMA = "unit_code string, idx int, d bigint, arrivals bigint, departures bigint"
-
+from rosterflow.streaming.drops import EVENTS_SCHEMA, LINES_SCHEMA, read_landing
 
 @dataclass
 class ReportStream:
@@ -80,10 +77,8 @@ def process_report_batch(ctx: ReportStream, batch: DataFrame, batch_id: int) ->
             ev.write.mode("overwrite").parquet(f"{state}/events/drop_id={drop_id}")
     base = spark.read.parquet(f"{state}/base_events").select("unit_code", "idx", "d", "arrivals", "departures")
     extra = _read(spark, f"{state}/events", EVENTS_SCHEMA + ", drop_id string")
-    done_ids = set(new_ids) | ({r["drop_id"] for r in applied.collect()} if applied is not None else set())
-    events = base
-    if extra is not None and done_ids:
-        events = base.unionByName(extra.filter(F.col("drop_id").isin(list(done_ids))).drop("drop_id"))
+    # Events are stored for complete drops only; a replayed drop has replaced its own.
+    events = base if extra is None else base.unionByName(extra.drop("drop_id"))
     events = events.groupBy("unit_code", "idx").agg(
         F.sum("d").alias("d"), F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
     report = staffing.report_rows(staffing.measures_from_events(events, cal), ctx.units)
@@ -108,10 +103,7 @@ def run_report_stream(spark, landing: str, ctx: ReportStream, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       processing_time: str = "10 seconds"):
     """Start the streaming report over the landing folder; returns the query."""
-    reader = spark.readStream.schema(LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(landing).writeStream
+    writer = (read_landing(spark, landing, max_files_per_trigger).writeStream
               .foreachBatch(lambda df, bid: process_report_batch(ctx, df, bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

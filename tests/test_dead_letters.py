@@ -26,4 +26,4 @@ def test_reasons(spark):
     got = sorted((r.file_name, r.line_no, r.reason)
                  for r in dead_letters(spark.createDataFrame(rows, LINES)).collect())
     assert got == [("A02.csv", 3, "unparsable date: start_date"), ("A02.csv", 4, "short row"),
-                   ("notes.tmp", 2, "unknown file")]
+                   ("notes.tmp", 1, "unknown file"), ("notes.tmp", 2, "unknown file")]
