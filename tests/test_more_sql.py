@@ -10,6 +10,7 @@ from rosterflow.plans.drops import drop_load_log
 from rosterflow.sources.jdbc import embedded_derby, jdbc_append, jdbc_scan, varchar_columns
 from rosterflow.sources.snapshots import read_snapshot
 from rosterflow.sources.tables import Extracts, read_table
+from rosterflow.streaming.drops import read_landing
 from rosterflow.streaming import monitors
 from rosterflow.streaming.drops import DropContext, ingest_drops, load_log
 from rosterflow.streaming.staffing_stream import ReportStream, run_report_stream
@@ -64,7 +65,7 @@ def landing(tmp_path_factory, odd):
 ])
 def test_stream_monitors_match_sql(spark, odd, landing, tmp_path, name, build, transform):
     out = str(tmp_path / "out")
-    stream = build(monitors.read_landing(spark, landing, max_files_per_trigger=10))
+    stream = build(read_landing(spark, landing, max_files_per_trigger=10))
     monitors.run_to_table(stream, out, str(tmp_path / "ckpt"), transform).awaitTermination()
     df = spark.read.parquet(out)
     cols = {"drop_arrival_monitor": ["drop_id", "files", "deliveries", "first_arrival", "last_arrival",
