@@ -75,7 +75,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in rule._asdict().items()]) for rule in rules])
     keywords = {r.keyword for r in rules}
     keywords = sorted(k for k in keywords if not any(o != k and o in k for o in keywords))
-    lower = F.lower("text")
+    lower = F.col("__lower")  # made once for all keywords
     hits = F.filter(table, lambda r: F.contains(lower, r["keyword"]))
     matches = F.flatten(F.transform(hits, lambda r: F.transform(
         match_spans(F.col("text"), r["pattern"]),
@@ -85,8 +85,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     for keyword in keywords:
         some = some | F.contains(lower, F.lit(keyword))
     found = F.transform(taken(matches), lambda m: F.struct(*[m[c].alias(c) for c in ("priority", "start", "end", "label")]))
-    return docs.withColumn("licenses", F.coalesce(
-        F.when(some, found), F.array().cast("array<struct<priority: int, start: int, end: int, label: string>>")))
+    none = F.array().cast("array<struct<priority: int, start: int, end: int, label: string>>")
+    return (docs.withColumn("__lower", F.lower("text"))
+            .withColumn("licenses", F.coalesce(F.when(some, found), none)).drop("__lower"))
 
 
 def word_count(text: Column) -> Column:
