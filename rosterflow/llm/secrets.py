@@ -107,9 +107,8 @@ def trigram_query(pattern: str) -> list[list[set[str]]]:
 
 def postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index for the given trigrams: a row (trigram, text_key) where a text holds one."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return texts.select(F.explode(held).alias("trigram"), "text_key")
+    held = F.array_compact(F.array(*[F.when(F.contains(F.col("lower"), F.lit(t)), F.lit(t)) for t in trigrams]))
+    return texts.select("text_key", F.lower("text").alias("lower")).select(F.explode(held).alias("trigram"), "text_key")
 
 
 def candidates(texts: DataFrame, rules) -> DataFrame:
