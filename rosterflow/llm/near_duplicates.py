@@ -10,8 +10,10 @@ shingle sets, and links join texts into classes.
 Texts with the same words are one node from the start. A band key shared by a
 large group never gives all its pairs: each round compares the members with a
 few hubs of the group, and keys whose members already belong to one class drop
-out. Rounds go on until one finds no new link. At the similarity limit, a pair
-misses all bands with a probability of 5 in a million.
+out. When a round finds no new link, the members outside the largest class of a
+key are compared with all others of the key, so no pair of different classes stays
+unseen. At the similarity limit, a pair misses all bands with a probability of 5
+in a million.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ BAND_ROWS = 4
 BITS = 4
 #: Members of a band key that every other member is compared with in a round.
 HUBS = 4
+#: Hubs that a member is compared with at a time when the last open pairs are settled.
+LISTED = 64
 #: Four standard errors of the estimate below the limit.
 LEAST_ESTIMATE = 0.58
 
@@ -128,25 +132,61 @@ def links_between(texts: DataFrame, nodes: DataFrame) -> DataFrame | None:
                  .select(F.pandas_udf(shingle_sets, SHINGLES)("text").alias("s")).select("s.*"), "shingle-sets")
     near, found, classes = near.drop("text_key"), None, near.select("node", F.col("node").alias("class"))
     for turn in count():
-        here = members.select("band", "node").join(near, "node").join(classes, "node")
+        # The hubs so far have met every member of the smaller groups.
+        here = (members.filter(F.col("n") > (HUBS * turn + 1 if turn else 1)).select("band", "node")
+                .join(near, "node").join(classes, "node"))
         if turn:
-            mixed_bands = (here.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"))
-                           .filter("lo < hi").select("band"))
-            here = here.join(mixed_bands, "band")
+            here = here.join(mixed_groups(here), "band")
         by_place = Window.partitionBy("band").orderBy(F.desc("near"), "node")
         hubs = (here.withColumn("place", F.row_number().over(by_place)).filter(F.col("place") <= HUBS * (turn + 1))
-                .filter(F.col("place") > HUBS * turn).groupBy("band")
-                .agg(F.collect_list(F.struct("node", "class", "planes")).alias("hubs")))
-        alike = F.expr(f"filter(hubs, h -> h.class != class AND {estimate('h.planes', 'planes')} >= {LEAST_ESTIMATE})")
-        pairs = (here.join(hubs, "band").select("node", F.explode(F.transform(alike, lambda h: h["node"])).alias("hub"))
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        links = store(confirmed(pairs, sets), "links")
+                .filter(F.col("place") > HUBS * turn).groupBy("band").agg(hub_list()))
+        links = store(confirmed(alike(here, hubs), sets), "links")
         if links.isEmpty():
-            return None if found is None else classes
-        found = links if found is None else found.union(links)
-        classes = store(near.select("node").join(linked_components(found), "node", "left")
+            break
+        found, classes = joined_classes(links, found, near)
+    rest = store(here.join(mixed_groups(here), "band"), "mixed-groups")
+    links = store(confirmed(alike(rest, outsiders(rest)), sets), "links")
+    if not links.isEmpty():
+        found, classes = joined_classes(links, found, near)
+    return None if found is None else classes
+
+
+def mixed_groups(members: DataFrame) -> DataFrame:
+    """Band keys whose members belong to more than one class."""
+    return (members.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"))
+            .filter("lo < hi").select("band"))
+
+
+def hub_list():
+    return F.collect_list(F.struct("node", "class", "planes")).alias("hubs")
+
+
+def alike(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a member and a hub of its band key that differ in class and may be similar enough."""
+    near = F.expr(f"filter(hubs, h -> h.class != class AND {estimate('h.planes', 'planes')} >= {LEAST_ESTIMATE})")
+    return (members.join(hubs, "band").select("node", F.explode(F.transform(near, lambda h: h["node"])).alias("hub"))
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+
+
+def outsiders(members: DataFrame) -> DataFrame:
+    """The members outside the largest class of their band key, in lists of about ``LISTED``.
+
+    Two members of different classes are never both in the largest one, so these
+    as hubs meet every pair that is still open.
+    """
+    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"),
+                                        (F.sum("n") - F.max("n")).alias("others"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("others") / LISTED))
+    return (members.join(largest, "band").filter(F.col("class") != F.col("largest"))
+            .groupBy("band", part.alias("part")).agg(hub_list()).drop("part"))
+
+
+def joined_classes(links: DataFrame, found: DataFrame | None, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All links so far, and the class of every node by them."""
+    found = links if found is None else found.union(links)
+    return found, store(nodes.select("node").join(linked_components(found), "node", "left")
                         .select("node", F.coalesce("component", "node").alias("class")), "classes")
-    return classes
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

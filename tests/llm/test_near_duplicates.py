@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rosterflow.llm import near_duplicates
 from rosterflow.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from tests.llm.conftest import texts_of
 
@@ -61,6 +62,24 @@ def test_classes_equal_those_of_all_pairs(which, spark, request):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_large_groups_at_the_limit_lose_no_link(spark, monkeypatch):
+    """With one hub a round, most pairs are left to the comparison of what is still open."""
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    monkeypatch.setattr(near_duplicates, "LISTED", 3)
+    rng, rows = random.Random(9), []
+    for family in range(3):
+        base = [f"w{rng.randrange(5000)}" for _ in range(90)]
+        for _ in range(60):
+            copy = list(base)
+            for _ in range(rng.randrange(1, 5)):
+                copy[rng.randrange(len(copy))] = f"x{rng.randrange(5000)}"
+            rows.append((len(rows), " ".join(copy)))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = expected(rows)
+    assert len({c for _, _, c in want}) > 6
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == want
+
+
 def test_one_row_stays_of_each_class(spark, odd_docs):
     left = without_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns
