@@ -37,8 +37,8 @@ BAND_ROWS = 4
 BITS = 4
 #: Members of a band key that every other member is compared with in a round.
 HUBS = 4
-#: Hubs that a member is compared with at a time when the last open pairs are settled.
-LISTED = 64
+#: Shingles in a list of members when the last open pairs are settled; one larger set fills a list alone.
+LISTED = 16_384
 #: Four standard errors of the estimate below the limit.
 LEAST_ESTIMATE = 0.58
 
@@ -133,19 +133,22 @@ def links_between(texts: DataFrame, nodes: DataFrame) -> DataFrame | None:
     near, found, classes = near.drop("text_key"), None, near.select("node", F.col("node").alias("class"))
     for turn in count():
         # The hubs so far have met every member of the smaller groups.
-        here = (members.filter(F.col("n") > (HUBS * turn + 1 if turn else 1)).select("band", "node")
+        here = (members.filter(F.col("n") > (HUBS * turn + 1 if turn else 1)).select("band", "node", "n")
                 .join(near, "node").join(classes, "node"))
         if turn:
             here = here.join(mixed_groups(here), "band")
         by_place = Window.partitionBy("band").orderBy(F.desc("near"), "node")
         hubs = (here.withColumn("place", F.row_number().over(by_place)).filter(F.col("place") <= HUBS * (turn + 1))
-                .filter(F.col("place") > HUBS * turn).groupBy("band").agg(hub_list()))
+                .filter(F.col("place") > HUBS * turn).groupBy("band")
+                .agg(F.collect_list(F.struct("node", "class", "planes")).alias("hubs")))
         links = store(confirmed(alike(here, hubs), sets), "links")
         if links.isEmpty():
             break
         found, classes = joined_classes(links, found, near)
-    rest = store(here.join(mixed_groups(here), "band"), "mixed-groups")
-    links = store(confirmed(alike(rest, outsiders(rest)), sets), "links")
+    here = here.filter(F.col("n") > HUBS * (turn + 1) + 1)
+    rest = store(here.join(mixed_groups(here), "band").drop("n", "near").join(sets, "node")
+                 .join(nodes.select("node", "bands"), "node"), "mixed-groups")
+    links = store(open_links(rest), "links")
     if not links.isEmpty():
         found, classes = joined_classes(links, found, near)
     return None if found is None else classes
@@ -157,10 +160,6 @@ def mixed_groups(members: DataFrame) -> DataFrame:
             .filter("lo < hi").select("band"))
 
 
-def hub_list():
-    return F.collect_list(F.struct("node", "class", "planes")).alias("hubs")
-
-
 def alike(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """Pairs (a, b) of a member and a hub of its band key that differ in class and may be similar enough."""
     near = F.expr(f"filter(hubs, h -> h.class != class AND {estimate('h.planes', 'planes')} >= {LEAST_ESTIMATE})")
@@ -168,18 +167,28 @@ def alike(members: DataFrame, hubs: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
-def outsiders(members: DataFrame) -> DataFrame:
-    """The members outside the largest class of their band key, in lists of about ``LISTED``.
+def open_links(members: DataFrame) -> DataFrame:
+    """Links (a, b) between members of different classes that share a band key.
 
-    Two members of different classes are never both in the largest one, so these
-    as hubs meet every pair that is still open.
+    Two such members are never both in the key's largest class, so it is enough to
+    compare those outside it with all. They come in lists with their shingle sets
+    and are confirmed in place, under the first key they share: only links leave the
+    comparison, never pairs.
     """
-    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("held"))
     largest = sizes.groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"),
-                                        (F.sum("n") - F.max("n")).alias("others"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("others") / LISTED))
-    return (members.join(largest, "band").filter(F.col("class") != F.col("largest"))
-            .groupBy("band", part.alias("part")).agg(hub_list()).drop("part"))
+                                        (F.sum("held") - F.max_by("held", F.struct("n", "class"))).alias("held"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("held") / LISTED))
+    lists = (members.join(largest, "band").filter(F.col("class") != F.col("largest"))
+             .groupBy("band", part.alias("part"))
+             .agg(F.collect_list(F.struct("node", "class", "bands", "planes", "shingles")).alias("hubs")))
+    similar = F.expr(f"""filter(hubs, h -> h.class != class AND {estimate('h.planes', 'planes')} >= {LEAST_ESTIMATE}
+        AND array_intersect(h.bands, bands)[0] = band
+        AND {100 + SIMILAR_PERCENT} * size(array_intersect(h.shingles, shingles))
+            >= {SIMILAR_PERCENT} * (size(h.shingles) + size(shingles)))""")
+    return (members.join(lists, "band").select("node", F.transform(similar, lambda h: h["node"]).alias("hubs"))
+            .filter(F.size("hubs") > 0).select("node", F.explode("hubs").alias("hub"))
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
 def joined_classes(links: DataFrame, found: DataFrame | None, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -65,7 +65,7 @@ def test_classes_equal_those_of_all_pairs(which, spark, request):
 def test_large_groups_at_the_limit_lose_no_link(spark, monkeypatch):
     """With one hub a round, most pairs are left to the comparison of what is still open."""
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
-    monkeypatch.setattr(near_duplicates, "LISTED", 3)
+    monkeypatch.setattr(near_duplicates, "LISTED", 300)
     rng, rows = random.Random(9), []
     for family in range(3):
         base = [f"w{rng.randrange(5000)}" for _ in range(90)]
