@@ -373,25 +373,32 @@ def _first_month_ending_on_or_after(d8) -> F.Column:
 
 
 def rank_at_month_end(ranks: DataFrame, calendar: DataFrame) -> DataFrame:
-    """People holding each rank at each calendar month-end."""
-    from rosterflow.operators.months import Calendar
+    """People holding each rank at each calendar month-end.
+
+    A person's grants of one rank may overlap, so each (person, rank) first gives the
+    months in which holding it begins and ends; these are summed per rank and month.
+    """
+    from rosterflow.operators.months import Calendar, expand_running
     cal = Calendar(calendar)
     end_blank = is_blank("end_date")
-    r = (ranks.withColumn("a8", _date8("approved_date"))
-         .withColumn("e8", F.when(~end_blank, _date8("end_date")))
-         .filter(F.col("a8").isNotNull() & (end_blank | F.col("e8").isNotNull())))
-    spans = (r.select("person_id", "rank_label",
-                      _first_month_ending_on_or_after(F.col("a8")).alias("first"),
-                      _first_month_ending_on_or_after(F.col("e8")).alias("stop"))
-             .filter(F.col("stop").isNull() | (F.col("stop") > F.col("first")))
-             .distinct())
-    lo, hi = F.lit(cal.lo), F.lit(cal.hi)
-    s = spans.filter((F.col("stop").isNull() | (F.col("stop") > lo)) & (F.col("first") <= hi))
-    last = F.least(F.coalesce(F.col("stop") - 1, hi), hi)
-    months = s.select("person_id", "rank_label",
-                      F.explode(F.sequence(F.greatest(F.col("first"), lo), last)).alias("idx"))
-    held = months.join(cal.months, "idx").select("month", "rank_label", "person_id").distinct()
-    return held.groupBy("month", "rank_label").agg(F.count(F.lit(1)).alias("people"))
+    spans = (ranks.withColumn("a8", _date8("approved_date"))
+             .withColumn("e8", F.when(~end_blank, _date8("end_date")))
+             .filter(F.col("a8").isNotNull() & (end_blank | F.col("e8").isNotNull()))
+             .select("person_id", "rank_label",
+                     _first_month_ending_on_or_after(F.col("a8")).alias("first"),
+                     _first_month_ending_on_or_after(F.col("e8")).alias("stop"))
+             .filter(F.col("stop").isNull() | ((F.col("stop") > F.col("first")) & (F.col("stop") > F.lit(cal.lo))))
+             .withColumn("first", F.greatest("first", F.lit(cal.lo))))
+    ends = F.array(F.struct(F.col("first").alias("idx"), F.lit(1).alias("d")),
+                   F.struct(F.col("stop").alias("idx"), F.lit(-1).alias("d")))
+    grants = (spans.select("person_id", "rank_label", F.explode(ends).alias("e"))
+              .select("person_id", "rank_label", "e.*").filter(F.col("idx") <= F.lit(cal.hi))
+              .groupBy("person_id", "rank_label", "idx").agg(F.sum("d").alias("d")))
+    so_far = Window.partitionBy("person_id", "rank_label").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    held = grants.withColumn("now", F.sum("d").over(so_far)).withColumn("before", F.col("now") - F.col("d"))
+    changes = (held.withColumn("d", (F.col("now") > 0).cast("int") - (F.col("before") > 0).cast("int"))
+               .filter("d != 0").groupBy("rank_label", "idx").agg(F.sum("d").alias("d")))
+    return expand_running(changes, cal, ["rank_label"], "people")
 
 
 def education_mix(people: DataFrame, education: DataFrame) -> DataFrame:

@@ -111,3 +111,13 @@ def test_approximate_jobs_within_bounds(spark, sf01):
     for (unit, title), n in truth.items():
         if n > 0.1 * total[unit] and len([t for (u, t), m in truth.items() if u == unit and m > 0.1 * total[unit]]) <= 5:
             assert title in listed[unit]
+
+
+def test_overlapping_grants_of_a_rank_count_a_person_once(spark):
+    from rosterflow.operators.months import month_calendar
+    from rosterflow.plans.analytics import rank_at_month_end
+    rows = [("p", "r", "20200115", "20200510"), ("p", "r", "20200301", "20200701"), ("p", "r", "20200301", "20200701"),
+            ("q", "r", "2019", "20200201"), ("q", "r", "20200601", ""), (None, "r", "20200401", "20200501")]
+    ranks = spark.createDataFrame(rows, "person_id string, rank_label string, approved_date string, end_date string")
+    got = {r.month: r.people for r in rank_at_month_end(ranks, month_calendar(spark, "202001", "202008")).collect()}
+    assert got == {"202001": 2, "202002": 1, "202003": 1, "202004": 2, "202005": 1, "202006": 2, "202007": 1, "202008": 1}
