@@ -199,7 +199,7 @@ def extract_rejects(spark: SparkSession, data_dir: str, target: str | None = Non
     """Quarantine of lines too short for their layout, written as a table."""
     rejects = reject_lines(Extracts(spark, data_dir).drop_lines)
     path = target or new_work_dir(spark, "extract_rejects")
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -214,9 +214,12 @@ def archive_drops(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def qualification_history(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
-                          target: str | None = None) -> DataFrame:
-    """Keyed qualification table from the A06 files of all drops."""
+                          target: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Keyed qualification table from the A06 files of all drops; their lines
+    that are too short are written to the quarantine folder."""
     src = Extracts(spark, data_dir)
+    short = reject_lines(src.drop_lines.filter(F.col("file_name") == "A06.csv"))
+    short.write.parquet(quarantine or new_work_dir(spark, "qualification_rejects"))
     df = drops.qualification_history(src.drop_lines, src.badges, run_ts)
     return _publish(spark, df, "qualification_history", target, insert_only=["created_at"])
 
@@ -310,7 +313,7 @@ def staffing_report_load(spark: SparkSession, data_dir: str, calendar: DataFrame
     report table as read back."""
     src = Extracts(spark, data_dir)
     root = new_work_dir(spark, "staffing")
-    staffing.rejected_appointments(src.appointments).write.mode("overwrite").parquet(
+    staffing.rejected_appointments(src.appointments).write.parquet(
         quarantine or f"{root}/quarantine")
     cal = calendar if calendar is not None else default_calendar(spark)
     report = staffing.staffing_report(src.appointments, src.units, cal)

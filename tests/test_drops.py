@@ -72,3 +72,11 @@ def test_merge_drop_persons_keeps_created_at(spark, odd):
 def test_person_change_log_matches_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_matches(jobs.person_change_log(spark, folder), folder, read_sql("person_change_log"))
+
+
+def test_short_qualification_lines_are_quarantined(spark, odd, tmp_path):
+    path = str(tmp_path / "short")
+    jobs.qualification_history(spark, odd, quarantine=path)
+    short = {(r.drop_id, r.file_name, r.line_no) for r in spark.read.parquet(path).collect()}
+    every = {(r.drop_id, r.file_name, r.line_no) for r in jobs.extract_rejects(spark, odd).collect()}
+    assert short == {r for r in every if r[1] == "A06.csv"}
