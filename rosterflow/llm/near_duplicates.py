@@ -130,7 +130,7 @@ def links_between(texts: DataFrame, nodes: DataFrame) -> DataFrame | None:
     sets = store(texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key", "left_semi")
                  .groupBy("text_key").agg(F.first("text").alias("text"))
                  .select(F.pandas_udf(shingle_sets, SHINGLES)("text").alias("s")).select("s.*"), "shingle-sets")
-    near, found, classes = near.drop("text_key"), None, near.select("node", F.col("node").alias("class"))
+    near, linked, classes = near.drop("text_key"), False, near.select("node", F.col("node").alias("class"))
     for turn in count():
         # The hubs so far have met every member of the smaller groups.
         here = (members.filter(F.col("n") > (HUBS * turn + 1 if turn else 1)).select("band", "node", "n")
@@ -144,14 +144,14 @@ def links_between(texts: DataFrame, nodes: DataFrame) -> DataFrame | None:
         links = store(confirmed(alike(here, hubs), sets), "links")
         if links.isEmpty():
             break
-        found, classes = joined_classes(links, found, near)
+        linked, classes = True, joined_classes(links, classes)
     here = here.filter(F.col("n") > HUBS * (turn + 1) + 1)
     rest = store(here.join(mixed_groups(here), "band").drop("n", "near").join(sets, "node")
                  .join(nodes.select("node", "bands"), "node"), "mixed-groups")
     links = store(open_links(rest), "links")
     if not links.isEmpty():
-        found, classes = joined_classes(links, found, near)
-    return None if found is None else classes
+        linked, classes = True, joined_classes(links, classes)
+    return classes if linked else None
 
 
 def mixed_groups(members: DataFrame) -> DataFrame:
@@ -191,11 +191,14 @@ def open_links(members: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
-def joined_classes(links: DataFrame, found: DataFrame | None, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All links so far, and the class of every node by them."""
-    found = links if found is None else found.union(links)
-    return found, store(nodes.select("node").join(linked_components(found), "node", "left")
-                        .select("node", F.coalesce("component", "node").alias("class")), "classes")
+def joined_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The class of every node after new links; only the classes that these join are looked at."""
+    for side in "ab":
+        links = links.join(classes.select(F.col("node").alias(side), F.col("class").alias(f"class_{side}")), side)
+    joined = linked_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    joined = joined.select(F.col("node").alias("class"), "component")
+    return store(classes.join(joined, "class", "left").select("node", F.coalesce("component", "class").alias("class")),
+                 "classes")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
