@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.months import month_calendar
-from rosterflow.plans import analytics, careers, drops, keys_and_labels, pipelines, staffing
+from rosterflow.plans import (analytics, careers, drops, keys_and_labels, outlook, pipelines, record_checks,
+                              staffing)
 from rosterflow.session import new_work_dir
 from rosterflow.sources.delimited import extract_rejects as reject_lines
 from rosterflow.sources.delimited import parse_extract_lines as parse_lines
@@ -246,6 +247,15 @@ def person_change_log(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
     return drops.person_change_log(master, rows)
 
 
+def person_versions(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
+                    drop_run_ts=DROP_RUN_TS) -> DataFrame:
+    """Every version of each person's master record as complete drops change it."""
+    src = Extracts(spark, data_dir)
+    master = pipelines.person_master(src.persons, src.code_dictionary, src.badges, run_ts)
+    return drops.person_versions(master, drops.drop_person_rows(src.drop_lines, src.code_dictionary, src.badges,
+                                                                drop_run_ts))
+
+
 def drop_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order and line counts of every complete drop, computed in batch."""
     return drops.drop_load_log(Extracts(spark, data_dir).drop_lines)
@@ -536,3 +546,40 @@ def appointment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Extracts(spark, data_dir)
     return staffing.rejected_appointments(src.appointments).select(
         "person_id", "unit_name", "title", "start_date", "end_date", "status", "reason")
+
+
+def duplicate_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointment rows per unit that repeat another, exactly or but for blank fields."""
+    return record_checks.duplicate_appointments(Extracts(spark, data_dir).appointments)
+
+
+def service_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts before work began; posts, ranks and awards after leaving service."""
+    src = Extracts(spark, data_dir)
+    return record_checks.service_record_conflicts(src.persons, src.appointments, src.ranks, src.awards, src.exits)
+
+
+def career_post_reconciliation(spark: SparkSession, data_dir: str, last_month: str = CALENDAR_LAST) -> DataFrame:
+    """Months in post that no entry of the person's career history accounts for."""
+    src = Extracts(spark, data_dir)
+    return record_checks.career_post_reconciliation(src.persons, src.appointments, last_month)
+
+
+def relatives_in_service(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE) -> DataFrame:
+    """Serving staff whose declared relatives may serve too, and the units they share."""
+    src = Extracts(spark, data_dir)
+    posts = analytics.held_on(analytics.dated8(src.appointments, src.units), day).select("person_id", "unit_code")
+    return record_checks.relatives_in_service(src.family, src.persons, posts)
+
+
+def unit_vacancy_forecast(spark: SparkSession, data_dir: str, first: str = "202507",
+                          last: str = CALENDAR_LAST) -> DataFrame:
+    """Months until each unit reaches its quota at the net arrivals of the year from ``first`` to ``last``."""
+    src = Extracts(spark, data_dir)
+    return outlook.unit_vacancy_forecast(src.appointments, src.units, month_calendar(spark, first, last))
+
+
+def rank_promotion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months from starting work to each rank, per year of starting."""
+    src = Extracts(spark, data_dir)
+    return outlook.rank_promotion_latency(src.persons, src.ranks)
