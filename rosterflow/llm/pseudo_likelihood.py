@@ -1,14 +1,18 @@
 """Fluency scores from a masked language model over words.
 
 A small network predicts a word from the two words on either side: an embedding for
-each place of the window, summed, a tanh layer and a softmax. Its vocabulary is the
-commonest words of the corpus; all others share a few classes by their hash. Documents
-are scored by the sum of the log-probabilities of all their words, each given both sides.
-
-Word counts cover the whole corpus. Training is spread over its partitions: each one
-starts from the common weights, trains on its own texts with one word in four masked
-at a time, and Spark averages the weights by the number of words behind them. The corpus
-is split over the rounds, so every text trains the model once.
+each place of the window, summed, a tanh layer and a softmax over classes. The commonest
+words have a class each; all others share a few by their hash. The probability of a word
+is that of its class, given both sides, times the word's share of its class in the corpus.
+Documents are scored by the sum of the log-probabilities of all their words.
+
+The vocabulary holds every word of the corpus with its count and stays a Spark table.
+Tasks carry the counts of the commonest words, and a join finds those of all others.
+
+Training is spread over the partitions of the corpus: each one starts from the common
+weights, trains on its own texts with one word in four masked at a time, and Spark
+averages the weights by the number of words behind them. The corpus is split over the
+rounds, so every text trains the model once.
 """
 
 from __future__ import annotations
@@ -22,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.words import WordCodes, words_of
+from rosterflow.session import store
 
 SIDE = 2
 HIDDEN = 16
 #: Classes of common words and shared ones; class 0 stands beyond the ends of a text.
 COMMON, SHARED = 127, 32
 CLASSES = 1 + COMMON + SHARED
-#: Words are counted by the leading bits of their codes.
-COUNT_BITS = 16
+#: Most words whose counts are sent to every task.
+CARRIED = 2**16
 ROUNDS = 2
 MASKED = 4
 BATCH = 512
@@ -64,38 +69,71 @@ class Network(NamedTuple):
         return layer, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def spread(class_of: np.ndarray, texts, codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one row of classes with gaps between them, the places of words, and the text of each."""
-    gap, parts, lengths = np.zeros(SIDE, dtype=np.int64), [], []
-    for text in texts:
-        words = words_of(text)
-        parts += [gap, class_of[codes.of(words) >> np.uint64(64 - COUNT_BITS)]]
-        lengths.append(len(words))
-    row = np.concatenate([*parts, gap])
-    return row, np.flatnonzero(row), np.repeat(np.arange(len(lengths)), lengths)
+class Vocabulary(NamedTuple):
+    """Codes of the commonest words, rising, with their counts and classes, and the words in each class."""
+    words: np.ndarray
+    counts: np.ndarray
+    own: np.ndarray
+    totals: np.ndarray
 
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each word, its count, and whether the count is known here (else it is 1)."""
+        at = np.searchsorted(self.words, words)
+        at[at == len(self.words)] = 0
+        known = self.words[at] == words
+        return np.where(known, self.own[at], shared_class(words)), np.where(known, self.counts[at], 1), known
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often words of each leading code occur in the corpus."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, total = WordCodes(), np.zeros(2**COUNT_BITS, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount((codes.of(words_of(text)) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
-        yield pd.DataFrame({"word": np.arange(len(total)), "n": total})[total > 0]
 
-    rows = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(2**COUNT_BITS, dtype=np.int64)
-    for word, n in rows:
-        counts[word] = n
-    return counts
+def shared_class(words: np.ndarray) -> np.ndarray:
+    return 1 + COMMON + words % SHARED
 
 
-def word_classes(counts: np.ndarray) -> np.ndarray:
-    """Class of each leading code: its own for the commonest, else one shared by hash."""
-    classes = 1 + COMMON + np.arange(len(counts)) % SHARED
-    classes[np.argsort(-counts, kind="stable")[:COMMON]] = 1 + np.arange(COMMON)
-    return classes
+def codes_of(texts, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words of all texts in a row, and the number of words of each text."""
+    parts = [codes.of(words_of(text)) for text in texts]
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *parts]).view(np.int64), np.array([len(p) for p in parts], dtype=np.int64)
+
+
+def spread(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as one row of classes with gaps between them, the places of words, and the text of each."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    places = np.arange(len(classes)) + SIDE * (owner + 1)
+    row = np.zeros(len(classes) + SIDE * (len(lengths) + 1), dtype=np.int64)
+    row[places] = classes
+    return row, places, owner
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """The vocabulary: a row (word, n) for every word of the corpus, named by its code."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = WordCodes()
+        for batch in batches:
+            words, times = np.unique(codes_of(batch["text"], codes)[0], return_counts=True)
+            yield pd.DataFrame({"word": words, "n": times})
+
+    return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def commonest(counts: DataFrame) -> Vocabulary:
+    """The part of the vocabulary that tasks carry."""
+    # Words are taken in steps of their count, as sorting them all would bring them to one task.
+    step = F.floor(8 * F.log2("n"))
+    least, taken = None, 0
+    for at, words in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1))).collect(), reverse=True):
+        taken += words
+        if taken > CARRIED:
+            break
+        least = at
+    rows = sorted(counts.filter(step >= F.lit(least)).select("word", "n").collect()) if least is not None else []
+    words, n = np.array(rows, dtype=np.int64).reshape(-1, 2).T.copy()
+    totals = np.zeros(CLASSES, dtype=np.int64)
+    for part, total in counts.groupBy(F.pmod("word", F.lit(SHARED))).agg(F.sum("n")).collect():
+        totals[1 + COMMON + part] = total
+    own, top = shared_class(words), np.argsort(-n, kind="stable")[:COMMON]
+    np.subtract.at(totals, own[top], n[top])
+    own[top] = 1 + np.arange(len(top))
+    totals[own[top]] = n[top]
+    return Vocabulary(words, n, own, totals)
 
 
 def train(network: Network, row: np.ndarray, places: np.ndarray, squares: Network) -> None:
@@ -114,10 +152,10 @@ def train(network: Network, row: np.ndarray, places: np.ndarray, squares: Networ
             weights -= RATE * slope / np.sqrt(square + 1e-8)
 
 
-def trained(docs: DataFrame, class_of: np.ndarray, counts: np.ndarray) -> Network:
+def trained(docs: DataFrame, vocabulary: Vocabulary) -> Network:
     """The network after all rounds; weights have a fixed size, whatever the corpus."""
     rng = np.random.default_rng(7)
-    shares = np.bincount(class_of, weights=counts, minlength=CLASSES) + 1
+    shares = vocabulary.totals + 1
     network = Network(*[rng.normal(0, 0.1, s).astype(np.float32) for s in list(SHAPES.values())[:3]],
                       np.log(shares / shares.sum()).astype(np.float32))
     for turn in range(ROUNDS):
@@ -127,7 +165,8 @@ def trained(docs: DataFrame, class_of: np.ndarray, counts: np.ndarray) -> Networ
             own, codes, words, chance = Network.unpacked(start), WordCodes(), 0, np.random.default_rng(11)
             squares = Network(*[np.full(p.shape, 1e-3, dtype=np.float32) for p in own])
             for batch in batches:
-                row, places, _ = spread(class_of, batch["text"], codes)
+                found, lengths = codes_of(batch["text"], codes)
+                row, places, _ = spread(vocabulary.find(found)[0], lengths)
                 train(own, row, chance.permutation(places)[chance.integers(MASKED)::MASKED], squares)
                 words += len(places)
             if words:
@@ -149,19 +188,29 @@ def log_probabilities(docs: DataFrame) -> DataFrame:
     The model is trained on the same documents. A null or empty text sums to 0. Repeated
     rows count each, in training as well; other columns are ignored.
     """
-    counts = word_counts(docs)
-    class_of = word_classes(counts)
-    network = trained(docs, class_of, counts)
+    counts = store(word_counts(docs), "word-counts")
+    vocabulary = commonest(counts)
+    network = trained(docs, vocabulary)
 
-    @F.pandas_udf("n_words long, log_probability double")
+    @F.pandas_udf("n_words long, known double, others array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        row, places, owner = spread(class_of, texts, WordCodes())
-        logs = np.zeros(len(places))
+        words, lengths = codes_of(texts, WordCodes())
+        classes, n, known = vocabulary.find(words)
+        row, places, owner = spread(classes, lengths)
+        logs = np.log(n / vocabulary.totals[classes])
         for i in range(0, len(places), SCORED):
             at = places[i:i + SCORED]
-            logs[i:i + SCORED] = network.forward(row, at)[1][np.arange(len(at)), row[at]]
-        return pd.DataFrame({"n_words": np.bincount(owner, minlength=len(texts)),
-                             "log_probability": np.bincount(owner, weights=logs, minlength=len(texts))})
-
-    return (docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
+            logs[i:i + SCORED] += network.forward(row, at)[1][np.arange(len(at)), row[at]]
+        ends = np.cumsum(np.bincount(owner[~known], minlength=len(texts)))
+        return pd.DataFrame({"n_words": lengths, "known": np.bincount(owner, weights=logs, minlength=len(texts)),
+                             "others": np.split(words[~known], ends[:-1]) if len(texts) else []})
+
+    # Stored, so that the row numbers stay the same.
+    rows = store(docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
+                 .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    # So far the other words count as if they stood once in the corpus.
+    others = (rows.select("row", F.explode("others").alias("word")).join(counts.filter("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("more")))
+    total = F.col("known") + F.coalesce("more", F.lit(0.0))
+    return (rows.join(others, "row", "left").select("doc_id", "n_words", total.alias("log_probability"))
             .withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words"))))

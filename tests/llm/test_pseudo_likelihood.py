@@ -33,4 +33,18 @@ def test_odd_documents(odd_docs):
 
 def test_word_counts_cover_the_corpus(docs):
     words = docs.select(F.sum(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")))).first()[0]
-    assert lm.word_counts(docs).sum() == words
+    assert lm.word_counts(docs).agg(F.sum("n")).first()[0] == words
+
+
+def test_rare_words_are_scored_by_their_own_counts(spark, monkeypatch):
+    # Made-up words: 600 that occur often, and in the last two texts the same places hold others.
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(600)}" for _ in range(100)) for _ in range(600)]
+    texts += [" ".join(f"{kind}{i}" for i in range(100)) for kind in ("w", "unknown")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["mean_log_probability"] for r in lm.log_probabilities(docs).collect()}
+    assert got[600] > got[601] + 3
+    # The same when only few counts are sent to the tasks and a join finds the others.
+    monkeypatch.setattr(lm, "CARRIED", 300)
+    joined = {r["doc_id"]: r["mean_log_probability"] for r in lm.log_probabilities(docs).collect()}
+    assert joined[600] > joined[601] + 3 and abs(joined[601] - got[601]) < 0.2
