@@ -23,6 +23,8 @@ from rosterflow.llm.spans import match_spans
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 NO_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{NO_WORD}]"
+#: What a space in a rule stands for: any white space, with comment marks where a line starts.
+GAP = r"(?:(?:[^\S\n]++|\n[^\S\n]*+(?:[#*/;%>!|]|--|dnl\b|rem\b)*+)++)"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 PHRASE_PRIORITY = 0
 #: How sure a match is, by priority.
@@ -50,7 +52,8 @@ def signature_rules() -> tuple[Rule, ...]:
         for line in lines:
             if line.strip() and not line.startswith("#"):
                 label, priority, keyword, pattern = line.strip().split(" | ", 3)
-                rules.append(Rule(label, int(priority), keyword, "(?i)" + pattern.replace(" ", r"\s")))
+                pattern = pattern.replace("[ -]", f"(?:{GAP}|-)").replace(" ", GAP)
+                rules.append(Rule(label, int(priority), keyword, "(?is)" + pattern))
     return tuple(rules)
 
 
@@ -86,7 +89,8 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
         some = some | F.contains(lower, F.lit(keyword))
     found = F.transform(taken(matches), lambda m: F.struct(*[m[c].alias(c) for c in ("priority", "start", "end", "label")]))
     none = F.array().cast("array<struct<priority: int, start: int, end: int, label: string>>")
-    return (docs.withColumn("__lower", F.lower("text"))
+    # Keywords of several words are sought with single spaces, so all other gaps become one.
+    return (docs.withColumn("__lower", F.regexp_replace(F.lower("text"), rf"(?!\x20\S){GAP}", " "))
             .withColumn("licenses", F.coalesce(F.when(some, found), none)).drop("__lower"))
 
 

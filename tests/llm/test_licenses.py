@@ -47,6 +47,20 @@ def test_made_up_statements(spark):
     assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_statements_broken_across_lines(spark):
+    texts = {
+        "Shared under Creative\nCommons Attribution\n    4.0.": "cc-by-4.0",
+        " * Neither the name of the University nor the names of its\n *    contributors may be used to endorse or\n *\n * promote products": "bsd-3-clause",
+        "This program is free\r\n    software: you can  redistribute it and/or modify": "gpl",
+        "It was released into the public\n# domain.": "public-domain",
+        "// Permission is hereby granted, free of charge, to any\n//   person obtaining a copy": "mit",
+        "available under CC\n\tBY-SA 4.0": "cc-by-sa-4.0",
+        "the public\n#1 domain": "",
+    }
+    rows = license_summary(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_matches_within_a_surer_one_are_dropped(spark):
     text = "é SPDX-License-Identifier: Apache-2.0 apache license 2.0"
     found = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["licenses"]
