@@ -4,15 +4,16 @@ Some rules are fixed: too few words, or most words in repeated passages. The oth
 compare shares of a text with what is usual for its language and source: a limit lies
 three times the middle half's spread beyond the quartile. Quartiles come from quantile
 sketches, counts of values in buckets of geometric width. Sketches merge by adding their
-counts, are the same in every run, and are off by one percent of the value at most. A
-source with few documents takes the limits of its language.
+counts, are the same in every run, and are off by one percent of the value at most. The
+sketch of a source is merged with that of its language, which weighs as much as a few
+documents, so limits move smoothly from those of the language to the source's own.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.words import WordCodes, window_codes, words_of
@@ -25,8 +26,9 @@ MOST_REPEATED_PERCENT = 50
 #: a slightly different one is no outlier.
 SHARES = {"symbol_share": 0.03, "capital_share": 0.08, "repeat_share": 0.12, "dup_line_share": 0.06, "word_length": 0.5}
 SPREADS = 3
-#: Documents that a source needs for limits of its own.
-OWN_LIMITS = 200
+#: Documents of a source that all documents of its language weigh as much as. The middle
+#: half takes in the source's own texts once they are a quarter of the whole, here from 7 on.
+COMMON_WEIGHT = 20
 #: Ratio of neighbouring bucket limits, and the value that counts as none.
 WIDTH, NONE = 1.02, 1e-4
 
@@ -60,14 +62,16 @@ def text_counts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([counts_of(t, codes) for t in texts], columns=COUNTS, dtype="int64")
 
 
-def quartiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of documents, first and third quartile of each sketch; keys name a sketch."""
-    along = Window.partitionBy(*keys).orderBy("bucket")
-    merged = (sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
-              .withColumn("below", F.sum("n").over(along)).withColumn("all", F.sum("n").over(Window.partitionBy(*keys))))
-    value = F.when(F.col("bucket").isNull(), 0.0).otherwise(F.pow(F.lit(WIDTH), F.col("bucket") - 0.5))
-    reached = lambda q: F.min(F.when(F.col("below") >= q * F.col("all"), value))
-    return merged.groupBy(*keys).agg(F.max("all").alias("documents"), reached(0.25).alias("low"), reached(0.75).alias("high"))
+def quartile(sketch: Column, part: float) -> Column:
+    """The value that ``part`` of the weight of a sketch reaches; its buckets (value, weight) are in order."""
+    whole = F.aggregate(sketch, F.lit(0.0), lambda total, b: total + b["weight"])
+
+    def add(done: Column, b: Column) -> Column:
+        below = done["below"] + b["weight"]
+        return F.struct(below.alias("below"), F.when(done["below"] < part * done["whole"], b["value"]).otherwise(done["value"]).alias("value"),
+                        done["whole"].alias("whole"))
+
+    return F.aggregate(sketch, F.struct(F.lit(0.0).alias("below"), F.lit(0.0).alias("value"), whole.alias("whole")), add)["value"]
 
 
 def usual_ranges(rows: DataFrame) -> DataFrame:
@@ -77,14 +81,19 @@ def usual_ranges(rows: DataFrame) -> DataFrame:
     sketches = store(rows.select("language", "origin", shares.alias("s")).select("language", "origin", "s.*")
                      .groupBy("language", "origin", "share", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")),
                      "quantile-sketches")
-    own = quartiles(sketches, ["language", "origin", "share"])
-    common = quartiles(sketches, ["language", "share"]).select(
-        "language", "share", F.col("low").alias("common_low"), F.col("high").alias("common_high"))
-    enough = F.col("documents") >= OWN_LIMITS
-    low, high = [F.when(enough, F.col(c)).otherwise(F.col(f"common_{c}")) for c in ("low", "high")]
+    value = F.when(F.col("bucket").isNull(), 0.0).otherwise(F.pow(F.lit(WIDTH), F.col("bucket") - 0.5))
+    buckets = lambda name: F.collect_list(F.struct(value.alias("value"), F.col("n").cast("double").alias("weight"))).alias(name)
+    own = sketches.groupBy("language", "origin", "share").agg(buckets("own"))
+    common = (sketches.groupBy("language", "share", "bucket").agg(F.sum("n").alias("n"))
+              .groupBy("language", "share").agg(buckets("common"), F.sum("n").alias("documents")))
+    scaled = F.transform("common", lambda b: F.struct(b["value"].alias("value"), (b["weight"] * COMMON_WEIGHT / F.col("documents")).alias("weight")))
+    merged = (own.join(common, ["language", "share"])
+              .select("language", "origin", "share", F.array_sort(F.concat("own", scaled)).alias("sketch")))
+    ranges = merged.select("language", "origin", "share", quartile(F.col("sketch"), 0.25).alias("low"), quartile(F.col("sketch"), 0.75).alias("high"))
+    low, high = F.col("low"), F.col("high")
     least = F.create_map(*[F.lit(x) for item in SHARES.items() for x in item])[F.col("share")]
     beyond = SPREADS * F.greatest(high - low, least)
-    limits = own.join(common, ["language", "share"]).select(
+    limits = ranges.select(
         "language", "origin", "share", (low - beyond).alias("least"), (high + beyond).alias("most"))
     return limits.groupBy("language", "origin").agg(
         *[F.max(F.when(F.col("share") == s, F.struct("least", "most"))).alias(f"usual_{s}") for s in SHARES])

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -32,5 +33,15 @@ def test_clean_documents_stay_and_junk_goes(docs, labels):
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.4 * len(bad)
 
 
+def test_a_small_source_is_not_judged_by_a_large_one(spark):
+    # Made-up texts: one source has short words, a much smaller one long words, and one text in it is junk.
+    rng = random.Random(3)
+    text = lambda size: " ".join("".join(rng.choices("abcdefghij", k=size + rng.randrange(2))) for _ in range(80))
+    rows = [(i, "en", "large", text(4)) for i in range(1000)] + [(i, "en", "small", text(9)) for i in range(1000, 1040)]
+    rows.append((1040, "en", "small", text(40)))
+    kept = {r["doc_id"]: r["kept"] for r in judged(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).collect()}
+    assert [i for i, k in kept.items() if not k] == [1040]
+
+
 def test_no_documents(docs):
     assert judged(docs.limit(0)).collect() == []
