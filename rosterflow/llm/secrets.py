@@ -30,6 +30,12 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+KEY_NAME = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+#: A private key with all that stands before its END line, whatever the line ends and headers look
+#: like. Without an END line it is what can be headers and key characters, plain or escaped.
+PRIVATE_KEY = (rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {KEY_NAME}"
+               r"|(?:(?:\s|\\+[rn])++[A-Za-z]+(?:-[A-Za-z]+)?: [^\r\n\\]*)*[A-Za-z0-9+/=\s\\]+)")
+
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     # A match takes the whole run of such characters, so its least length can stand in the pattern.
@@ -37,7 +43,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
