@@ -10,9 +10,9 @@ The vocabulary holds every word of the corpus with its count and stays a Spark t
 Tasks carry the counts of the commonest words, and a join finds those of all others.
 
 Training is spread over the partitions of the corpus: each one starts from the common
-weights, trains on its own texts with one word in four masked at a time, and Spark
-averages the weights by the number of words behind them. The corpus is split over the
-rounds, so every text trains the model once.
+weights, trains on its own texts, and Spark averages the weights by the number of words
+behind them. The corpus is split over the rounds, and within a text every word is
+predicted, so each word of the corpus is a training target once.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ CLASSES = 1 + COMMON + SHARED
 #: Most words whose counts are sent to every task.
 CARRIED = 2**16
 ROUNDS = 2
-MASKED = 4
 BATCH = 512
 #: Words scored at once.
 SCORED = 2048
@@ -60,13 +59,18 @@ class Network(NamedTuple):
     def packed(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self])
 
-    def forward(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of all classes at the given places."""
+    def forward(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden layer at the given places, and of all classes the scores and their exponentials."""
         total = self.hidden + sum(self.inputs[k][text[at + o]] for k, o in enumerate(OFFSETS))
         layer = np.tanh(total)
         scores = layer @ self.outputs + self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return layer, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return layer, scores, np.exp(scores)
+
+    def log_probability(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of the class at each of the given places."""
+        _, scores, powers = self.forward(text, at)
+        return scores[np.arange(len(at)), text[at]] - np.log(powers.sum(axis=1))
 
 
 class Vocabulary(NamedTuple):
@@ -140,8 +144,8 @@ def train(network: Network, row: np.ndarray, places: np.ndarray, squares: Networ
     """Adagrad steps over the places, in place."""
     for i in range(0, len(places), BATCH):
         at = places[i:i + BATCH]
-        layer, logs = network.forward(row, at)
-        wrong = np.exp(logs)
+        layer, _, wrong = network.forward(row, at)
+        wrong /= wrong.sum(axis=1, keepdims=True)
         wrong[np.arange(len(at)), row[at]] -= 1
         wrong /= len(at)
         back = (wrong @ network.outputs.T) * (1 - layer**2)
@@ -152,6 +156,14 @@ def train(network: Network, row: np.ndarray, places: np.ndarray, squares: Networ
             weights -= RATE * slope / np.sqrt(square + 1e-8)
 
 
+def learn(network: Network, squares: Network, vocabulary: Vocabulary, texts, codes: WordCodes, chance: np.random.Generator) -> int:
+    """Train on every word of the texts once, in random order; gives the number of words."""
+    words, lengths = codes_of(texts, codes)
+    row, places, _ = spread(vocabulary.find(words)[0], lengths)
+    train(network, row, chance.permutation(places), squares)
+    return len(places)
+
+
 def trained(docs: DataFrame, vocabulary: Vocabulary) -> Network:
     """The network after all rounds; weights have a fixed size, whatever the corpus."""
     rng = np.random.default_rng(7)
@@ -165,10 +177,7 @@ def trained(docs: DataFrame, vocabulary: Vocabulary) -> Network:
             own, codes, words, chance = Network.unpacked(start), WordCodes(), 0, np.random.default_rng(11)
             squares = Network(*[np.full(p.shape, 1e-3, dtype=np.float32) for p in own])
             for batch in batches:
-                found, lengths = codes_of(batch["text"], codes)
-                row, places, _ = spread(vocabulary.find(found)[0], lengths)
-                train(own, row, chance.permutation(places)[chance.integers(MASKED)::MASKED], squares)
-                words += len(places)
+                words += learn(own, squares, vocabulary, batch["text"], codes, chance)
             if words:
                 yield pd.DataFrame({"place": np.arange(len(start)), "value": own.packed().astype(float), "words": words})
 
@@ -200,7 +209,7 @@ def log_probabilities(docs: DataFrame) -> DataFrame:
         logs = np.log(n / vocabulary.totals[classes])
         for i in range(0, len(places), SCORED):
             at = places[i:i + SCORED]
-            logs[i:i + SCORED] += network.forward(row, at)[1][np.arange(len(at)), row[at]]
+            logs[i:i + SCORED] += network.log_probability(row, at)
         ends = np.cumsum(np.bincount(owner[~known], minlength=len(texts)))
         return pd.DataFrame({"n_words": lengths, "known": np.bincount(owner, weights=logs, minlength=len(texts)),
                              "others": np.split(words[~known], ends[:-1]) if len(texts) else []})

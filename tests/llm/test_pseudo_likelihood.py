@@ -36,6 +36,14 @@ def test_word_counts_cover_the_corpus(docs):
     assert lm.word_counts(docs).agg(F.sum("n")).first()[0] == words
 
 
+def test_every_word_is_a_training_target_once(monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm, "train", lambda network, row, places, squares: seen.append((np.flatnonzero(row), np.sort(places))))
+    vocabulary = lm.Vocabulary(*[np.zeros(1, dtype=np.int64)] * 4)
+    n = lm.learn(None, None, vocabulary, ["a b c d e", None, "f g"], lm.WordCodes(), np.random.default_rng(1))
+    assert n == 7 and len(seen) == 1 and np.array_equal(*seen[0])
+
+
 def test_rare_words_are_scored_by_their_own_counts(spark, monkeypatch):
     # Made-up words: 600 that occur often, and in the last two texts the same places hold others.
     rng = random.Random(2)
