@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table of a data folder, one function of (spark, data_dir) each.
+"""Jobs over the text tables of a data folder, one function of (spark, data_dir) each.
 
 Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR names.
 """
@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import (fingerprints, licenses, mixing, near_duplicates, packing, pseudo_likelihood, quality,
-                            quality_rules, secrets, token_counts)
+from rosterflow.llm import (fingerprints, licenses, mixing, near_duplicates, packing, prefix_trie, pseudo_likelihood,
+                            quality, quality_rules, secrets, sentence_pieces, target_sampling, token_counts)
 from rosterflow.session import store
 from rosterflow.sources.tables import read_table
 
@@ -78,3 +78,19 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     return quality_rules.judged(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return sentence_pieces.round_trips(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and a tenth drawn by it."""
+    drawn = target_sampling.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def conversation_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all beginnings that conversations share once their branches are rebuilt."""
+    return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations")).drop("turn")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rosterflow.llm.ranks import numbered
+from rosterflow.llm.words import Memory
 from rosterflow.session import store
 
 CAPACITY = 4096
@@ -159,42 +160,30 @@ def solve(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return plan
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of text between spaces, as packed 32-bit numbers, remembered while they fit.
 
     The tokenizer drops white space and joins nothing across it, so the ids of a text
     are those of its words in a row.
     """
 
-    def __init__(self, path: str, limit: int = 1_200_000):
-        super().__init__()
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core belongs to one task
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.tokenizer, self.memory = Tokenizer.from_file(path), Memory()
 
     def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.__getitem__, words))
-
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(words)
+        return self.memory.joined(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "), self.learn)
+
+    def learn(self, words: list[str]) -> dict[str, bytes]:
         # One call encodes all, with a token between them; words that hold its name go alone.
-        apart = [w for w in new if SEPARATOR not in w]
+        apart = [w for w in words if SEPARATOR not in w]
         ids = self.encode(f" {SEPARATOR} ".join(apart))
         ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(SEPARATOR)), len(ids)).tolist()
-        raw, start = ids.tobytes(), 0
+        raw, start, out = ids.tobytes(), 0, {}
         for word, end in zip(apart, ends):
-            self[word] = raw[4 * start:4 * end]
+            out[word] = raw[4 * start:4 * end]
             start = end + 1
-        for word in new:
-            if SEPARATOR in word:
-                self[word] = self.encode(word).tobytes()
+        return out | {word: self.encode(word).tobytes() for word in words if SEPARATOR in word}
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")

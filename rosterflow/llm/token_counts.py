@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from rosterflow.llm.words import Memory
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -43,12 +45,12 @@ def vocabulary(path: str) -> tuple[tuple[str, float], ...]:
     return tuple(rank_scores([model.id_to_piece(i) for i in ids]))
 
 
-class PieceCounter(dict):
-    """Number of tokens of a word with its space mark, remembered up to ``limit`` words."""
+class PieceCounter(Memory):
+    """Number of tokens of a word with its space mark, remembered while they fit."""
 
-    def __init__(self, pieces, bytes_for_unknown: bool = True, limit: int = 500_000):
+    def __init__(self, pieces, bytes_for_unknown: bool = True):
         super().__init__()
-        self.limit, self.bytes_for_unknown = limit, bytes_for_unknown
+        self.bytes_for_unknown = bytes_for_unknown
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
         self.found = ahocorasick.Automaton()
         for piece, score in pieces:
@@ -56,9 +58,10 @@ class PieceCounter(dict):
         self.found.make_automaton()
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        count = self[word] = self.segment(word)
+        count = self.older.get(word)
+        if count is None:
+            count = self.segment(word)
+        self.keep(word, count)
         return count
 
     def segment(self, word: str) -> int:

@@ -23,21 +23,55 @@ def words_of(text: str | None, lower: bool = True) -> list[bytes]:
     return (raw.lower() if lower else raw).split()
 
 
-class WordCodes(dict):
-    """64-bit code of each word, remembered for words seen before.
+class Memory(dict):
+    """Results by word, as text repeats most of its words, in at most about ``limit`` bytes.
 
-    Text repeats most of its words, so a lookup replaces most hashing. The memory
-    is emptied when it holds ``limit`` words.
+    When half of that is used, what was not asked for since the last time is forgotten.
+    Words longer than ``longest`` are never kept.
     """
 
-    def __init__(self, limit: int = 500_000):
+    #: Bytes that Python takes for an entry besides the characters of word and result.
+    ENTRY = 200
+
+    def __init__(self, limit: int = 96_000_000, longest: int = 200):
         super().__init__()
-        self.limit = limit
+        self.half, self.longest, self.used, self.older = limit // 2, longest, 0, {}
+
+    def keep(self, word, result) -> None:
+        size = self.ENTRY + len(word) + (len(result) if isinstance(result, bytes) else 0)
+        if len(word) <= self.longest and size <= self.half:
+            if self.used + size > self.half:
+                self.older, self.used = dict(self), 0
+                self.clear()
+            self[word] = result
+            self.used += size
+
+    def __missing__(self, word):
+        result = self.older[word]
+        self.keep(word, result)
+        return result
+
+    def joined(self, words: list, learn) -> bytes:
+        """The results of all words in a row; ``learn`` gives those of new words as a dictionary."""
+        try:
+            return b"".join(map(self.__getitem__, words))
+        except KeyError:
+            found = {w: self.get(w, self.older.get(w)) for w in words}
+            new = learn([w for w, result in found.items() if result is None])
+            found.update(new)
+            for word, result in new.items():
+                self.keep(word, result)
+            return b"".join(map(found.__getitem__, words))
+
+
+class WordCodes(Memory):
+    """64-bit code of each word, remembered for words seen before."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
+        code = self.older.get(word)
+        if code is None:
+            code = xxhash.xxh3_64_intdigest(word)
+        self.keep(word, code)
         return code
 
     def of(self, words: list[bytes]) -> np.ndarray:
