@@ -54,8 +54,8 @@ def fingerprint(words: list[bytes], codes: WordCodes) -> Fingerprint:
     return values[source]
 
 
-def packed(bits: Fingerprint) -> str:
-    return "" if bits is None else (bits[0::2] << BITS | bits[1::2]).astype(np.uint8).tobytes().hex()
+def packed(bits: Fingerprint) -> bytes:
+    return b"" if bits is None else (bits[0::2] << BITS | bits[1::2]).astype(np.uint8).tobytes()
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
@@ -72,9 +72,9 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-COLUMNS = pa.schema([("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-                     ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
-RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+COLUMNS = pa.schema([("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+                     ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+RESULT = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 class Comparison:
@@ -87,7 +87,7 @@ class Comparison:
     def row(self, text: str, own: Fingerprint, following: str, its: Fingerprint) -> dict:
         changed = edited(text, following)
         new = self.of(changed)
-        return {"n_chars": len(text), "edited_sha256": hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
+        return {"n_chars": len(text), "edited_sha256": hashlib.sha256(changed.encode("utf-8", "surrogatepass")).digest(),
                 "fingerprint": packed(own), "edited_fingerprint": packed(new),
                 "near_edited": likeness(own, new), "near_next": likeness(own, its)}
 
@@ -140,4 +140,6 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     across = (rows.filter("place = 'last'").select("doc_id", "part", "text").join(after, "part")
               .join(firsts.withColumnRenamed("part", "next"), "next")
               .select("doc_id", F.pandas_udf(compare_pairs, RESULT)("text", "following").alias("c")).select("doc_id", "c.*"))
-    return rows.filter("place IS NULL").select("doc_id", *COLUMNS.names).union(across)
+    # Digests are stored as bytes, which take half the space, and are written out only here.
+    written = {c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return rows.filter("place IS NULL").select("doc_id", *COLUMNS.names).union(across).withColumns(written)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.spans import match_spans
+from rosterflow.llm.spans import match_spans, scanned
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 NO_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -57,14 +57,27 @@ def signature_rules() -> tuple[Rule, ...]:
     return tuple(rules)
 
 
+MATCH = "struct<priority: int, size: int, start: int, end: int, label: string>"
+
+
 def taken(matches: Column) -> Column:
-    """Matches (priority, size, start, end, label) in order of preference, without those inside one before."""
-    def add(kept: Column, m: Column) -> Column:
-        inside = (m["priority"] > PHRASE_PRIORITY) & F.exists(
-            kept, lambda k: (k["start"] <= m["start"]) & (m["end"] <= k["end"]))
-        return F.when(inside, kept).otherwise(F.concat(kept, F.array(m)))
-    none = F.array().cast("array<struct<priority: int, size: int, start: int, end: int, label: string>>")
-    return F.aggregate(F.array_sort(matches), none, add)
+    """Matches (priority, size, start, end, label) in order of preference, without those inside a preferred one.
+
+    What holds a match starts no later and is no shorter. So, going through the matches by
+    start and then from long to short, a match is inside one before if such of its priority
+    or a higher one reach at least as far as its end.
+    """
+    levels = range(len(CERTAINTY))
+
+    def step(reach: Column, m: Column) -> tuple[Column, Column]:
+        inside = (m["priority"] > PHRASE_PRIORITY) & (F.get(reach, m["priority"]) >= m["end"])
+        further = F.array(*[F.when(m["priority"] <= k, F.greatest(reach[k], m["end"])).otherwise(reach[k]) for k in levels])
+        return further, F.when(inside, F.array().cast(f"array<{MATCH}>")).otherwise(F.array(m))
+
+    places = F.transform(matches, lambda m: F.struct(m["start"].alias("start"), m["size"].alias("size"), m["priority"].alias("priority"),
+                                                     m["label"].alias("label"), m["end"].alias("end")))
+    ordered = F.transform(F.array_sort(places), lambda m: F.struct(*[m[c].alias(c) for c in ("priority", "size", "start", "end", "label")]))
+    return F.array_sort(scanned(ordered, F.array(*[F.lit(-1) for _ in levels]), f"array<{MATCH}>", step))
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -72,7 +85,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
     exclusive) and label, in order of preference.
 
     Priority 0 marks the phrases; all their places are there. A null or empty text has
-    none. Repeated rows are found alike.
+    none. Repeated rows are found alike, and an empty table stays empty.
     """
     rules = [phrase_rule(p, label) for p, label in phrases.items()] + list(signature_rules())
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in rule._asdict().items()]) for rule in rules])

@@ -77,7 +77,10 @@ class Discriminant(NamedTuple):
 
 
 def fit(rows: DataFrame, label: str = "label") -> Discriminant:
-    """Learn from ``statistics`` and a label of 0 or 1; other labels and nulls are left out."""
+    """Learn from ``statistics`` and a label of 0 or 1; other labels and nulls are left out.
+
+    Without labels of both classes nothing can be learned, and every text scores 0.5.
+    """
     size = len(STATISTICS)
     x = [F.col("statistics")[i] for i in range(size)]
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
@@ -85,7 +88,7 @@ def fit(rows: DataFrame, label: str = "label") -> Discriminant:
             .agg(F.count(F.lit(1)), *[F.sum(c) for c in x], *[F.sum(x[i] * x[j]) for i, j in pairs]).collect())
     found = {int(r[0]): np.array(r[1:], dtype=float) for r in sums}
     if set(found) != {0, 1}:
-        raise ValueError("labels of both classes are needed")
+        return Discriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.zeros(2))
     counts = np.array([found[k][0] for k in (0, 1)])
     means = np.array([found[k][1:size + 1] for k in (0, 1)]) / counts[:, None]
     spreads = np.zeros((2, size, size))
@@ -119,7 +122,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Learns ``labels.quality`` on rows outside the held-out fold, from the text alone.
     The score is the chance of quality 1; predicted is 1 from a score of 0.3 on. A text
     without words scores 0. Rows with a null doc_id are scored, never learned from;
-    repeated rows count each in scoring, and a repeated label once.
+    repeated rows count each in scoring, and a repeated label once. An empty table stays
+    empty; without labels of both classes all texts with words score 0.5.
     """
     rows, model = learned(docs, labels)
 
@@ -138,7 +142,8 @@ def of_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents predicted to be of good quality, columns unchanged.
 
     Every row is judged by its own text, so null and repeated doc_ids do no harm. A text
-    without words is rejected.
+    without words is rejected. An empty table stays empty, and without labels of both
+    classes only texts without words are rejected.
     """
     _, model = learned(docs, labels)
 

@@ -33,8 +33,9 @@ class Rule(NamedTuple):
 KEY_NAME = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 #: A private key with all that stands before its END line, whatever the line ends and headers look
 #: like. Without an END line it is what can be headers and key characters, plain or escaped.
+#: What is repeated is never given back, so that long texts need no deep recursion.
 PRIVATE_KEY = (rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {KEY_NAME}"
-               r"|(?:(?:\s|\\+[rn])++[A-Za-z]+(?:-[A-Za-z]+)?: [^\r\n\\]*)*[A-Za-z0-9+/=\s\\]+)")
+               r"|(?=[A-Za-z0-9+/=\s\\])(?:(?:\s|\\+[rn])++[A-Za-z]+(?:-[A-Za-z]+)?: [^\r\n\\]*+)*+[A-Za-z0-9+/=\s\\]*+)")
 
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),

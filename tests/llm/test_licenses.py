@@ -1,9 +1,11 @@
+import random
 import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from rosterflow.llm.licenses import find_licenses, license_summary, signature_rules
+from rosterflow.llm.licenses import MATCH, find_licenses, license_summary, signature_rules, taken
 from tests.llm.conftest import texts_of
 
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
@@ -74,3 +76,21 @@ def test_rules_are_well_formed():
     for rule in rules:
         assert rule.keyword == rule.keyword.lower() and 1 <= rule.priority <= 4
         assert not re.compile(rule.pattern).match("")
+
+
+def test_overlaps_as_in_a_plain_comparison(spark):
+    rng = random.Random(3)
+    for _ in range(30):
+        spans = [(rng.randint(0, 4), a, a + rng.randint(1, 12), rng.choice("xy")) for a in rng.choices(range(40), k=rng.randint(0, 30))]
+        kept = []
+        for p, size, a, b, label in sorted((p, a - b, a, b, label) for p, a, b, label in spans):
+            if p == 0 or not any(k[2] <= a and b <= k[3] for k in kept):
+                kept.append((p, size, a, b, label))
+        table = spark.createDataFrame([([(p, a - b, a, b, label) for p, a, b, label in spans],)], f"m array<{MATCH}>")
+        assert [tuple(m) for m in table.select(taken(F.col("m"))).first()[0]] == kept
+
+
+def test_many_matches_in_one_text(spark):
+    text = "see the MIT license, or " * 20_000  # made up
+    row = license_summary(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_base"], row["first_word"], row["last_word"]) == (20_000, 2, 5 * 19_999 + 2)

@@ -39,3 +39,10 @@ def test_discriminant_equals_the_normal_densities(spark):
     logs = [-0.5 * np.einsum("ni,ij,nj->n", x - m, np.linalg.inv(c), x - m) - 0.5 * np.linalg.slogdet(c)[1] + np.log(0.5)
             for m, c in zip(model.means, covariances)]
     assert np.allclose(model.scores(x), 1 / (1 + np.exp(logs[0] - logs[1])))
+
+
+def test_no_documents_or_no_labels(docs, labels, odd_docs):
+    assert quality_scores(docs.limit(0), labels).collect() == [] and of_quality(docs.limit(0), labels).collect() == []
+    scores = {r["score"] for r in quality_scores(odd_docs, labels.filter("quality = 1")).collect()}
+    assert scores == {0.0, 0.5}
+    assert of_quality(odd_docs, labels.limit(0)).count() == odd_docs.filter("length(trim(text, ' \n\t')) > 0").count()
