@@ -34,11 +34,14 @@ def row_key(*cols) -> Column:
     return F.when(~all_blank, F.upper(F.sha1(joined.cast("binary"))))
 
 
-def audit_text(run_ts: datetime | str) -> Column:
+def audit_text(run_ts: datetime | str | Column) -> Column:
     """A run timestamp as audit text ``yyyy/MM/dd HH:mm:ss``; one constant per run.
 
-    ``run_ts`` is a ``datetime`` or ISO text (``2026-06-30 08:00:00``).
+    ``run_ts`` is a ``datetime`` or ISO text (``2026-06-30 08:00:00``), or a timestamp
+    column where one run loads rows of several times.
     """
+    if isinstance(run_ts, Column):
+        return F.date_format(run_ts, "yyyy/MM/dd HH:mm:ss")
     if isinstance(run_ts, str):
         run_ts = datetime.fromisoformat(run_ts)
     return F.lit(run_ts.strftime("%Y/%m/%d %H:%M:%S"))

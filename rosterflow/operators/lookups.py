@@ -73,25 +73,31 @@ def encode_labels(df: DataFrame, dictionary: DataFrame, spec, required=()) -> Da
     return df
 
 
+def same_drop(lookup: DataFrame) -> list[str]:
+    """``drop_id`` where a lookup holds rows of several file drops, each for its own drop."""
+    return ["drop_id"] if "drop_id" in lookup.columns else []
+
+
 def badge_lookup(badges: DataFrame) -> DataFrame:
     """One badge per exact person_id: the greatest when a person has several.
 
     Aggregated before the join (partial aggregation map-side), so a person
     with many badge rows never multiplies the joined table.
     """
-    return (badges.groupBy("person_id").agg(F.max("badge").alias("badge")))
+    return badges.groupBy("person_id", *same_drop(badges)).agg(F.max("badge").alias("badge"))
 
 
 def with_badge(df: DataFrame, badges: DataFrame) -> DataFrame:
     """Left-join the badge of each row's person_id (NULL when none). The badge
     table grows with staff, so the join is left to Spark's size-based choice."""
     from rosterflow.operators.conform import lookup_join
-    return lookup_join(df, badge_lookup(badges), "person_id", ["badge"])
+    return lookup_join(df, badge_lookup(badges), ["person_id", *same_drop(badges)], ["badge"])
 
 
 def with_unit(df: DataFrame, units: DataFrame, how: str = "inner",
               cols=("unit_code", "unit_short_name")) -> DataFrame:
     """Join units by exact unit_name; a name under two codes gives a row for each."""
     from rosterflow.operators.conform import lookup_join
-    lut = units.select("unit_name", *cols).distinct()
-    return lookup_join(df, lut, "unit_name", list(cols), how=how, broadcast=fits_broadcast(lut))
+    on = ["unit_name", *same_drop(units)]
+    lut = units.select(*on, *cols).distinct()
+    return lookup_join(df, lut, on, list(cols), how=how, broadcast=fits_broadcast(lut))

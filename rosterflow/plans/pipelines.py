@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.conform import (add_audit_times, add_name_initials, add_resource_path,
-                                          add_row_key, recode_flags, recode_values)
+                                          add_row_key, lookup_join, recode_flags, recode_values)
 from rosterflow.operators.dedup import greatest_per_key, latest_per_key
 from rosterflow.operators.lookups import (bounded_broadcast, distinct_units, encode_labels,
-                                          with_badge)
+                                          same_drop, with_badge)
 
 PHOTO_TEMPLATE = "/res/j_header/%s.jpg"  # photo path of a person, by person_id
 DISTRICT_RECODE = {"云南昆明盘龙": "530103"}  # district label recoded to its region code
@@ -85,13 +85,13 @@ def with_codes(df: DataFrame, dictionary: DataFrame, spec, required: set[str] |
 
 
 def keyed(df: DataFrame, key_fields: list[str], columns: list[str],
-          order_by: list[str] | None = None) -> DataFrame:
+          order_by: list[str] | None = None, insert_only: tuple[str, ...] = ("created_at",)) -> DataFrame:
     """Add the row key and keep one row per key: the greatest in ``columns``
     order, or with ``order_by`` (for rows from file drops) the latest by those
-    columns."""
+    columns, with the ``insert_only`` columns of the key's first drop."""
     df = add_row_key(df, key_fields)
     if order_by:
-        return latest_per_key(df, "row_key", order_by, columns)
+        return latest_per_key(df, "row_key", order_by, columns, insert_only)
     return greatest_per_key(df, "row_key", columns)
 
 
@@ -106,7 +106,7 @@ def person_master(persons: DataFrame, dictionary: DataFrame, badges: DataFrame,
     time and row key of name and person_id."""
     df = conform_persons(persons, dictionary, badges, run_ts)
     if order_by:
-        return latest_per_key(df, "row_key", order_by, PERSON_COLUMNS)
+        return latest_per_key(df, "row_key", order_by, PERSON_COLUMNS, ("created_at",))
     return greatest_per_key(df, "row_key", PERSON_COLUMNS)
 
 
@@ -127,10 +127,9 @@ def appointment_history(appointments: DataFrame, units: DataFrame, badges: DataF
     """Post appointments with unit code and short name by exact unit name (a
     name under two codes gives a row each), yes/no flags as 1/2, badge, audit
     times and row key."""
-    lut = distinct_units(units).select(F.col("unit_name").alias("__unit_name"),
-                                       "unit_code", "unit_short_name")
-    df = appointments.join(bounded_broadcast(lut), appointments["unit_name"] == F.col("__unit_name"),
-                           "left").drop("__unit_name")
+    on = ["unit_name", *same_drop(units)]
+    lut = distinct_units(units).select(*on, "unit_code", "unit_short_name")
+    df = lookup_join(appointments, bounded_broadcast(lut), on, ["unit_code", "unit_short_name"])
     df = recode_flags(df, APPOINTMENT_FLAGS)
     df = audited(with_badge(df, badges), run_ts)
     return keyed(df, KEY_FIELDS["appointment_history"], APPOINTMENT_COLUMNS, order_by)
@@ -191,7 +190,7 @@ def unit_master(units: DataFrame, unit_codes: DataFrame, run_ts: datetime | str,
     df = df.join(bounded_broadcast(codes), df["unit_code"] == F.col("__code"), "left").drop("__code")
     df = recode_values(df, "district_label", DISTRICT_RECODE, "", out="district_code")
     df = audited(df, run_ts)
-    return keyed(df, KEY_FIELDS["unit_master"], UNIT_COLUMNS, order_by)
+    return keyed(df, KEY_FIELDS["unit_master"], UNIT_COLUMNS, order_by, ("unit_name", "created_at"))
 
 
 def unit_quotas(units: DataFrame, run_ts: datetime | str,

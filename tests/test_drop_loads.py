@@ -9,7 +9,6 @@ from rosterflow.plans.drops import complete_drops, load_order
 from rosterflow.sources.delimited import data_lines, extract_rows, read_extract, unique_lines
 from rosterflow.sources.jdbc import duplicate_key_statement
 from rosterflow.sources.layouts import LAYOUTS
-from rosterflow.sources.snapshots import read_snapshot
 from rosterflow.sources.tables import Extracts
 from rosterflow.streaming import monitors
 from rosterflow.streaming.drops import DropContext, drop_units, load_drop, load_log, read_landing
@@ -29,7 +28,7 @@ def test_report_counts_the_appointments_of_all_drops(spark, sf001, tmp_path):
                   raw=src.drop_lines.filter(F.col("drop_id") == drop["drop_id"]))
     lines = data_lines(unique_lines(src.drop_lines.filter(F.col("drop_id").isin([d["drop_id"] for d in drops]))))
     expected = staffing.staffing_report(extract_rows(lines, "A02.csv"), src.units, ctx.calendar())
-    assert counts(read_snapshot(spark, f"{ctx.warehouse}/staffing_report")) == counts(expected)
+    assert counts(ctx.table("staffing_report")) == counts(expected)
     log = {r["drop_id"]: r["load_order"] for r in load_log(spark, ctx.state_dir).collect()}
     assert log == {d["drop_id"]: d["load_order"] for d in drops}
 
@@ -44,7 +43,7 @@ def test_changed_unit_replaces_the_old_one(spark, sf001):
     changed = ["99" if dict(LAYOUTS["B01.csv"].fields).get(i) == "admin_quota" else f for i, f in enumerate(fields)]
     lines = spark.createDataFrame([("d", "B01.csv", 2, changed)], "drop_id string, file_name string, line_no long, fields array<string>")
     lines = lines.withColumn("arrived_at", F.current_timestamp())
-    units = drop_units(lines, DropContext("", "", src.code_dictionary, src.units, src.unit_codes))
+    units = drop_units(lines, DropContext("", "", src.code_dictionary, src.units, src.unit_codes), ["d"])
     assert [r["admin_quota"] for r in units.filter(F.col("unit_code") == unit["unit_code"]).collect()] == ["99"]
 
 

@@ -104,10 +104,10 @@ def test_replayed_drop_load_changes_nothing(spark, odd, tmp_path):
     first = load_order(complete_drops(src.drop_lines)).orderBy("load_order").first()
     raw = src.drop_lines.filter(F.col("drop_id") == first["drop_id"])
     load_drop(spark, ctx, first["drop_id"], first["completed_at"], 1, raw=raw)
-    before = {t: sorted(map(tuple, read_snapshot(spark, f"{ctx.warehouse}/{t}").collect())) for t in TARGET_TABLES}
+    before = {t: sorted(map(tuple, ctx.table(t).collect())) for t in TARGET_TABLES}
     load_drop(spark, ctx, first["drop_id"], first["completed_at"], 1, raw=raw)
     for t in TARGET_TABLES:
-        assert sorted(map(tuple, read_snapshot(spark, f"{ctx.warehouse}/{t}").collect())) == before[t], t
+        assert sorted(map(tuple, ctx.table(t).collect())) == before[t], t
 
 
 def test_arrival_spread_ignores_daylight_saving(spark):
