@@ -583,3 +583,20 @@ def rank_promotion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months from starting work to each rank, per year of starting."""
     src = Extracts(spark, data_dir)
     return outlook.rank_promotion_latency(src.persons, src.ranks)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staffing figures that each complete drop changes in the report, with old and new values."""
+    src = Extracts(spark, data_dir)
+    order = drops.load_order(drops.complete_drops(src.drop_lines))
+    return staffing.restatements(src.appointments, drops.drop_extract(src.drop_lines, "A02.csv", order), order, src.units,
+                                 default_calendar(spark))
+
+
+def table_version_retention(spark: SparkSession, data_dir: str, keep_days: int = 30, table: str | None = None) -> DataFrame:
+    """Merge every complete drop into the person table, then remove the versions nobody can still need."""
+    src = Extracts(spark, data_dir)
+    master = pipelines.person_master(src.persons, src.code_dictionary, src.badges, DEFAULT_RUN_TS)
+    rows = drops.drop_person_rows(src.drop_lines, src.code_dictionary, src.badges, DROP_RUN_TS)
+    order = drops.load_order(drops.complete_drops(src.drop_lines))
+    return drops.merge_and_expire(master, rows, order, table or new_work_dir(spark, "person-versions"), keep_days)

@@ -19,7 +19,7 @@ Rules (dates are text, compared as text):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import (date_readable, first_month_before, first_month_not_before,
@@ -203,3 +203,38 @@ def report_rows(measures: DataFrame, units: DataFrame) -> DataFrame:
 def staffing_report(appointments: DataFrame, units: DataFrame, calendar) -> DataFrame:
     """The monthly staffing report keyed by SHA-1 of month and unit code."""
     return report_rows(report_measures(appointments, units, calendar), units)
+
+
+def restatements(base: DataFrame, drops: DataFrame, order: DataFrame, units: DataFrame, calendar) -> DataFrame:
+    """What each drop changes in the report, with the counts before and after it.
+
+    ``base`` are the appointments reported first, ``drops`` those of later drops with their
+    drop_id, and ``order`` gives each drop's load_order. Counts are null where the report has
+    no row, which is where the headcount is 0. Only units that a drop touches are looked at:
+    a row per unit, drop that touches it, and month.
+    """
+    cal = as_calendar(calendar)
+    counts = ["headcount", "arrivals", "departures"]
+    schema = "drop_id string, load_order int, month string, unit_code string, " + ", ".join(f"{c}_{side} bigint" for c in counts for side in ("before", "after"))
+    if cal.empty:
+        return base.sparkSession.createDataFrame([], schema)
+    order = order.select("drop_id", "load_order")
+    new = (appointment_events(dated_appointments(drops, units), cal, ["drop_id", "unit_code"])
+           .join(bounded_broadcast(order), "drop_id").drop("drop_id"))
+    touched = new.select("unit_code", "load_order").distinct()
+    first = (appointment_events(dated_appointments(base, units), cal)
+             .join(touched.select("unit_code").distinct(), "unit_code", "left_semi").withColumn("load_order", F.lit(0)))
+    months = F.explode(F.sequence(F.lit(cal.lo), F.lit(cal.hi))).alias("idx")
+    loads = touched.unionByName(touched.select("unit_code", F.lit(0).alias("load_order")).distinct())
+    events = loads.select("*", months).join(first.unionByName(new), ["unit_code", "load_order", "idx"], "left").na.fill(0)
+    so_far = Window.partitionBy("unit_code", "load_order").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    loaded = Window.partitionBy("unit_code", "idx").orderBy("load_order")
+    upto = events.withColumn("headcount", F.sum("d").over(so_far)).withColumns(
+        {c: F.sum(c).over(loaded.rowsBetween(Window.unboundedPreceding, 0)) for c in counts})
+    shown = upto.withColumns({c: F.when(F.col("headcount") > 0, F.col(c)) for c in counts[1:] + counts[:1]})
+    sides = shown.select("unit_code", "load_order", "idx", *[F.lag(c).over(loaded).alias(f"{c}_before") for c in counts],
+                         *[F.col(c).alias(f"{c}_after") for c in counts])
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in counts]
+    return (sides.filter((F.col("load_order") > 0) & ~(same[0] & same[1] & same[2])).join(cal.months, "idx")
+            .join(bounded_broadcast(order), "load_order")
+            .select(*[F.col(part.split()[0]) for part in schema.split(", ")]))

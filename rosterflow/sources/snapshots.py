@@ -26,6 +26,8 @@ COMMIT_LOG = "_commits"
 # single writer, so after the first read the log need not be read again.
 _KNOWN_VERSIONS: dict[str, list[int]] = {}
 _KNOWN_LOCK = threading.Lock()
+#: Version folders that this process wrote; only these are ever deleted.
+_WRITTEN: set[str] = set()
 
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
@@ -64,6 +66,7 @@ def write_snapshot(df: DataFrame, table_path: str, versions: list[int] | None =
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{table_path}/{VERSION_DIR}{nxt:08d}"
     df.write.mode("overwrite").parquet(path)
+    _WRITTEN.add(path)
     (spark.createDataFrame([(nxt, path)], "version int, path string")
      .coalesce(1).write.mode("append").parquet(f"{table_path}/{COMMIT_LOG}"))
     with _KNOWN_LOCK:
@@ -124,3 +127,26 @@ def merge_into_snapshot(source: DataFrame, table_path: str, key: str,
     merged = upsert(target, source, key, update_cols, order_by)
     path = write_snapshot(merged, table_path, versions)
     return spark.read.parquet(path)
+
+
+def remove_versions(spark: SparkSession, table_path: str, versions: list[int]) -> list[int]:
+    """Delete the data of replaced versions; returns those that were deleted.
+
+    The newest version always stays. So do versions that an earlier process wrote: this one
+    cannot know who still reads them. Versions share no files, so all others stay readable.
+    """
+    newest, removed = committed_versions(spark, table_path)[-1:], []
+    for version in sorted(set(versions) - set(newest)):
+        path = f"{table_path}/{VERSION_DIR}{version:08d}"
+        if path in _WRITTEN:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _WRITTEN.discard(path)
+            removed.append(version)
+    return removed
+
+
+def stored_versions(spark: SparkSession, table_path: str, versions: list[int]) -> DataFrame:
+    """The rows of several versions, each with its ``version``."""
+    paths = [f"{table_path}/{VERSION_DIR}{version:08d}" for version in versions]
+    return spark.read.option("basePath", table_path).parquet(*paths)

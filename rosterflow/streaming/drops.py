@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,7 +89,7 @@ class DropContext:
         """A keyed table as it is now, or None before its first load."""
         spark = self.units.sparkSession
         if self.database:
-            return jdbc_scan(spark, self.database, name)
+            return None if loaded_drops(spark, self).isEmpty() else jdbc_scan(spark, self.database, name)
         return read_keyed(spark, f"{self.warehouse}/{name}")
 
     @property
@@ -291,6 +292,25 @@ def ingest_drops(spark: SparkSession, landing: str, ctx: DropContext, checkpoint
     return writer.start()
 
 
+#: Keyed tables by the name of their extract.
+KEYED_TABLES = {"persons": "person_master", "appointments": "appointment_history", "ranks": "rank_history",
+                "qualifications": "qualification_history", "education": "education_history", "awards": "award_history",
+                "exits": "exit_records", "family": "family_relations", "units": "unit_master", "quotas": "unit_quotas"}
+
+
+def loaded_keys(ctx: DropContext) -> DataFrame:
+    """One row per keyed table and key: target, row_key, created_at and updated_at (null where a table has none)."""
+    parts = []
+    for target, name in KEYED_TABLES.items():
+        rows = ctx.table(name)
+        if rows is not None:
+            updated = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None).cast("string")
+            parts.append(rows.filter("row_key IS NOT NULL").select(F.lit(target).alias("target"), "row_key", "created_at", updated.alias("updated_at")))
+    if not parts:
+        return ctx.units.sparkSession.createDataFrame([], "target string, row_key string, created_at string, updated_at string")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def full_extract_load(drop_lines: DataFrame, ctx: DropContext, drop_id: str | None = None) -> DataFrame:
     """Load one complete drop (by default the first to complete) into all keyed
     tables and the report, and return the row count of every target table."""
