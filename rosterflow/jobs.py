@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.months import month_calendar
 from rosterflow.plans import (analytics, careers, drops, keys_and_labels, outlook, pipelines, record_checks,
-                              staffing)
+                              service, staffing)
 from rosterflow.session import new_work_dir
 from rosterflow.sources.delimited import extract_rejects as reject_lines
 from rosterflow.sources.delimited import parse_extract_lines as parse_lines
@@ -600,3 +600,27 @@ def table_version_retention(spark: SparkSession, data_dir: str, keep_days: int =
     rows = drops.drop_person_rows(src.drop_lines, src.code_dictionary, src.badges, DROP_RUN_TS)
     order = drops.load_order(drops.complete_drops(src.drop_lines))
     return drops.merge_and_expire(master, rows, order, table or new_work_dir(spark, "person-versions"), keep_days)
+
+
+def staff_retention_curve(spark: SparkSession, data_dir: str, last_month: str = CALENDAR_LAST) -> DataFrame:
+    """Share of each year's new staff still in service after any number of months."""
+    src = Extracts(spark, data_dir)
+    return service.staff_retention_curve(src.persons, src.exits, last_month)
+
+
+def promotion_waiting_list(spark: SparkSession, data_dir: str, day: str = REFERENCE_DATE) -> DataFrame:
+    """Time that serving people have waited in their rank, compared with past promotions out of it."""
+    src = Extracts(spark, data_dir)
+    return service.promotion_waiting_list(src.ranks, src.appointments, src.units, day)
+
+
+def post_vacancies(spark: SparkSession, data_dir: str, last_month: str = CALENDAR_LAST) -> DataFrame:
+    """Months in which posts stood empty between two holders."""
+    src = Extracts(spark, data_dir)
+    return service.post_vacancies(src.appointments, src.units, last_month)
+
+
+def unit_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit names that the report cannot match, with the most similar units."""
+    src = Extracts(spark, data_dir)
+    return service.unit_name_repairs(src.appointments, src.units)
