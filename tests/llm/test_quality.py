@@ -45,4 +45,4 @@ def test_no_documents_or_no_labels(docs, labels, odd_docs):
     assert quality_scores(docs.limit(0), labels).collect() == [] and of_quality(docs.limit(0), labels).collect() == []
     scores = {r["score"] for r in quality_scores(odd_docs, labels.filter("quality = 1")).collect()}
     assert scores == {0.0, 0.5}
-    assert of_quality(odd_docs, labels.limit(0)).count() == odd_docs.filter("length(trim(text, ' \n\t')) > 0").count()
+    assert of_quality(odd_docs, labels.limit(0)).count() == odd_docs.filter(odd_docs["text"].rlike(r"\S")).count()
