@@ -10,14 +10,17 @@ shingle sets, and links join texts into classes.
 Texts with the same words are one node from the start. A band key shared by a
 large group never gives all its pairs: each round compares the members with a
 few hubs of the group, and keys whose members already belong to one class drop
-out. What is left of the large groups is split by rare shingles: two similar sets
-must share one of their rarest, while texts that only have a passage in common do
-not, so no link is lost and unlike texts are hardly ever compared. At the
-similarity limit, a pair misses all bands with a probability of 5 in a million.
+out. When a round finds no new link, the members outside the largest class of a
+key are compared with all others of the key, so no pair of different classes stays
+unseen. Members whose rarest shingles show that they can have no similar text in
+another class, such as texts that only share a passage, are left out of this. At the similarity limit, a pair misses all bands with a probability of 5
+in a million.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -35,10 +38,8 @@ BAND_ROWS = 4
 BITS = 4
 #: Members of a band key that every other member is compared with in a round.
 HUBS = 4
-#: Rounds of comparisons with hubs, before the rest is split by rare shingles.
-TURNS = 3
-#: Most members in a list that others are compared with when the last open pairs are settled.
-LISTED = 1024
+#: Shingles in a list of members when the last open pairs are settled; one larger set fills a list alone.
+LISTED = 16_384
 #: Four standard errors of the estimate below the limit.
 LEAST_ESTIMATE = 0.58
 
@@ -131,7 +132,7 @@ def links_between(texts: DataFrame, nodes: DataFrame) -> DataFrame | None:
                  .groupBy("text_key").agg(F.first("text").alias("text"))
                  .select(F.pandas_udf(shingle_sets, SHINGLES)("text").alias("s")).select("s.*"), "shingle-sets")
     near, linked, classes = near.drop("text_key"), False, near.select("node", F.col("node").alias("class"))
-    for turn in range(TURNS):
+    for turn in count():
         # The hubs so far have met every member of the smaller groups.
         here = (members.filter(F.col("n") > (HUBS * turn + 1 if turn else 1)).select("band", "node", "n")
                 .join(near, "node").join(classes, "node"))
@@ -145,9 +146,11 @@ def links_between(texts: DataFrame, nodes: DataFrame) -> DataFrame | None:
         if links.isEmpty():
             break
         linked, classes = True, joined_classes(links, classes)
-    here = here.filter(F.col("n") > HUBS * (turn + 1) + 1).drop("class").join(classes, "node")
-    rest = here.join(mixed_groups(here), "band").select("node", "class", "planes").dropDuplicates(["node"])
-    links = store(confirmed(open_pairs(store(rest, "mixed-groups"), sets), sets), "links")
+    here = here.filter(F.col("n") > HUBS * (turn + 1) + 1)
+    here = store(here.join(mixed_groups(here), "band").drop("n", "near"), "large-groups")
+    rest = store(here.join(with_possible_links(here, sets), "node").join(sets, "node")
+                 .join(nodes.select("node", "bands"), "node"), "mixed-groups")
+    links = store(open_links(rest), "links")
     if not links.isEmpty():
         linked, classes = True, joined_classes(links, classes)
     return classes if linked else None
@@ -185,35 +188,39 @@ def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
             .withColumn("first", F.expr(f"size - ceil({limit} * size / 100) + 1 - own").cast("int"))
             .withColumn("early", F.expr(f"size - ceil({2 * limit} * size / {100 + limit}) + 1 - own"))
             .filter("first > 0")
-            .select("node", "class", "planes", "size", "early", F.posexplode(F.slice("shared", 1, F.col("first"))))
-            .select("node", "class", "planes", "size", (F.col("pos") < F.col("early")).alias("early"), "col.shingle"))
+            .select("node", "class", "early", F.posexplode(F.slice("shared", 1, F.col("first"))))
+            .select("node", "class", (F.col("pos") < F.col("early")).alias("early"), "col.shingle"))
+
+
+def with_possible_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The nodes that share a rare shingle with a member of another class; no other one can have a link."""
+    keys = store(rare_shingles(members.select("node", "class").distinct(), sets), "rare-shingles")
+    shared = (keys.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.max("early").alias("early"))
+              .filter("early AND lo < hi").select("shingle"))
+    return keys.join(shared, "shingle").select("node").distinct()
 
 
-def open_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of members of different classes that may be similar enough.
+def open_links(members: DataFrame) -> DataFrame:
+    """Links (a, b) between members of different classes that share a band key.
 
-    Members meet under the rare shingles they share. Two members of different classes
-    are never both in a shingle's largest class, so those outside it are listed and all
-    others are compared with the lists: first as the smaller sets, then as the larger ones.
+    Two such members are never both in the key's largest class, so it is enough to
+    compare those outside it with all. They come in lists with their shingle sets
+    and are confirmed in place, under the first key they share: only links leave the
+    comparison, never pairs.
     """
-    keys = store(rare_shingles(members, sets), "rare-shingles")
-    largest = (keys.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
-               .groupBy("shingle").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"),
-                                       F.max("n").alias("most"), F.max("early").alias("early"))
-               .filter("early AND most < n").drop("early"))
-    keys = keys.join(largest, "shingle").withColumn("outside", F.col("class") != F.col("largest"))
-    part = F.pmod(F.xxhash64("node"), F.ceil((F.col("n") - F.col("most")) / LISTED))
-    limit, found = SIMILAR_PERCENT, []
-    for listed, met, least, most in (("outside AND early", "true", "size", f"100 * size / {limit}"),
-                                     ("outside", "early AND NOT outside", f"{limit} * size / 100", "size")):
-        lists = (keys.filter(listed).groupBy("shingle", part.alias("part"))
-                 .agg(F.collect_list(F.struct("node", "class", "planes", F.expr(least).cast("double").alias("least"),
-                                              F.expr(most).cast("double").alias("most"))).alias("hubs")))
-        near = F.expr(f"""filter(hubs, h -> h.class != class AND size BETWEEN h.least AND h.most
-            AND {estimate('h.planes', 'planes')} >= {LEAST_ESTIMATE})""")
-        found.append(keys.filter(met).select("shingle", "node", "class", "planes", "size").join(lists, "shingle")
-                     .select("node", F.explode(F.transform(near, lambda h: h["node"])).alias("hub")))
-    return (found[0].unionByName(found[1])
+    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("held"))
+    largest = sizes.groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"),
+                                        (F.sum("held") - F.max_by("held", F.struct("n", "class"))).alias("held"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("held") / LISTED))
+    lists = (members.join(largest, "band").filter(F.col("class") != F.col("largest"))
+             .groupBy("band", part.alias("part"))
+             .agg(F.collect_list(F.struct("node", "class", "bands", "planes", "shingles")).alias("hubs")))
+    similar = F.expr(f"""filter(hubs, h -> h.class != class AND {estimate('h.planes', 'planes')} >= {LEAST_ESTIMATE}
+        AND array_intersect(h.bands, bands)[0] = band
+        AND {100 + SIMILAR_PERCENT} * size(array_intersect(h.shingles, shingles))
+            >= {SIMILAR_PERCENT} * (size(h.shingles) + size(shingles)))""")
+    return (members.join(lists, "band").select("node", F.transform(similar, lambda h: h["node"]).alias("hubs"))
+            .filter(F.size("hubs") > 0).select("node", F.explode("hubs").alias("hub"))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 

@@ -65,8 +65,7 @@ def test_classes_equal_those_of_all_pairs(which, spark, request):
 def test_large_groups_at_the_limit_lose_no_link(spark, monkeypatch):
     """With one hub a round, most pairs are left to the comparison of what is still open."""
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
-    monkeypatch.setattr(near_duplicates, "TURNS", 1)
-    monkeypatch.setattr(near_duplicates, "LISTED", 10)
+    monkeypatch.setattr(near_duplicates, "LISTED", 300)
     rng, rows = random.Random(9), []
     for family in range(3):
         base = [f"w{rng.randrange(5000)}" for _ in range(90)]
@@ -85,11 +84,11 @@ def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
     """Half of each text is the same; every tenth text has a near copy, which must be found."""
     compared = []
 
-    def counting(pairs, sets, confirm=near_duplicates.confirmed):
-        compared.append(pairs.count())
-        return confirm(pairs, sets)
+    def counting(members, settle=near_duplicates.open_links):
+        compared.append(members.select("node").distinct().count())
+        return settle(members)
 
-    monkeypatch.setattr(near_duplicates, "confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "open_links", counting)
     rng, rows = random.Random(3), []
     passage = [f"p{i}" for i in range(150)]
     for i in range(3000):
@@ -99,8 +98,8 @@ def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
             rows.append((len(rows), " ".join(passage + own[:-1] + ["changed"])))
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     near = {r["doc_id"]: r["component_id"] for r in got if r["doc_id"] != r["component_id"]}
-    assert near == {b: b - 1 for b, a in zip(range(1, len(rows)), rows) if rows[b][1].endswith("changed")}
-    assert compared[-1] < len(rows)
+    assert near == {b: b - 1 for b in range(1, len(rows)) if rows[b][1].endswith("changed")}
+    assert len(compared) == 1 and compared[0] < len(rows) / 20
 
 
 def test_one_row_stays_of_each_class(spark, odd_docs):
