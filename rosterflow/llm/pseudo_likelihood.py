@@ -1,18 +1,23 @@
 """Fluency scores from a masked language model over words.
 
 A small network predicts a word from the two words on either side: an embedding for
-each place of the window, summed, a tanh layer and a softmax over classes. The commonest
-words have a class each; all others share a few by their hash. The probability of a word
-is that of its class, given both sides, times the word's share of its class in the corpus.
-Documents are scored by the sum of the log-probabilities of all their words.
+each place of the window, summed, and a tanh layer. Its product with the word's output
+row says how much likelier the neighbours make the word than its count alone. Each of
+the commonest words has rows of its own; all others share some by their hash, and there
+a word has its share of the row by its count.
+
+The network learns by telling words from noise, words drawn by their counts. That drives
+the probabilities of all words at a place towards a sum of 1, so neither training nor
+scoring ever goes through the whole vocabulary. Documents are scored by the sum of the
+log-probabilities of all their words.
 
 The vocabulary holds every word of the corpus with its count and stays a Spark table.
 Tasks carry the counts of the commonest words, and a join finds those of all others.
 
 Training is spread over the partitions of the corpus: each one starts from the common
-weights, trains on its own texts, and Spark averages the weights by the number of words
-behind them. The corpus is split over the rounds, and within a text every word is
-predicted, so each word of the corpus is a training target once.
+weights and trains on its own texts, and Spark averages each row of weights by how often
+a partition has used it. The corpus is split over the rounds, and within a text every
+word is predicted, so each word of the corpus is a training target once.
 """
 
 from __future__ import annotations
@@ -29,48 +34,42 @@ from rosterflow.llm.words import WordCodes, words_of
 from rosterflow.session import store
 
 SIDE = 2
+#: Width of the layer; its first unit is always 1, which gives each output row a constant part.
 HIDDEN = 16
-#: Classes of common words and shared ones; class 0 stands beyond the ends of a text.
-COMMON, SHARED = 127, 32
+#: Rows of common words and shared ones; row 0 stands beyond the ends of a text.
+COMMON, SHARED = 6143, 2048
 CLASSES = 1 + COMMON + SHARED
 #: Most words whose counts are sent to every task.
 CARRIED = 2**16
+#: Noise words that each batch of places is told from.
+NOISE = 128
 ROUNDS = 2
 BATCH = 512
 #: Words scored at once.
 SCORED = 2048
-RATE = 0.1
+RATE = 0.2
 
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
-SHAPES = {"inputs": (len(OFFSETS), CLASSES, HIDDEN), "hidden": (HIDDEN,), "outputs": (HIDDEN, CLASSES), "bias": (CLASSES,)}
+#: The weights are one table: the rows for each place of the window, then the output rows.
+OUTPUTS = len(OFFSETS) * CLASSES
+ROWS = OUTPUTS + CLASSES
 
 
-class Network(NamedTuple):
-    inputs: np.ndarray
-    hidden: np.ndarray
-    outputs: np.ndarray
-    bias: np.ndarray
+def used_rows(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Rows of the neighbours of each place, one line for each place of the window."""
+    return np.stack([k * CLASSES + text[at + o] for k, o in enumerate(OFFSETS)])
 
-    @classmethod
-    def unpacked(cls, flat: np.ndarray) -> Network:
-        parts = np.split(flat.astype(np.float32), np.cumsum([np.prod(s) for s in SHAPES.values()])[:-1])
-        return cls(*[p.reshape(s).copy() for p, s in zip(parts, SHAPES.values())])
 
-    def packed(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self])
+def layer_of(weights: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    layer = np.tanh(sum(weights[rows] for rows in neighbours))
+    layer[:, 0] = 1
+    return layer
 
-    def forward(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden layer at the given places, and of all classes the scores and their exponentials."""
-        total = self.hidden + sum(self.inputs[k][text[at + o]] for k, o in enumerate(OFFSETS))
-        layer = np.tanh(total)
-        scores = layer @ self.outputs + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return layer, scores, np.exp(scores)
 
-    def log_probability(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log-probability of the class at each of the given places."""
-        _, scores, powers = self.forward(text, at)
-        return scores[np.arange(len(at)), text[at]] - np.log(powers.sum(axis=1))
+def log_probability(weights: np.ndarray, shares: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log-probability of the class at each of the given places; ``shares`` are those of the classes in the corpus."""
+    gain = np.einsum("ij,ij->i", layer_of(weights, used_rows(text, at)), weights[OUTPUTS + text[at]])
+    return np.minimum(gain + np.log(shares[text[at]]), 0)
 
 
 class Vocabulary(NamedTuple):
@@ -80,6 +79,11 @@ class Vocabulary(NamedTuple):
     own: np.ndarray
     totals: np.ndarray
 
+    @property
+    def shares(self) -> np.ndarray:
+        """Share of each class in all words of the corpus."""
+        return self.totals / max(1, self.totals.sum())
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Class of each word, its count, and whether the count is known here (else it is 1)."""
         at = np.searchsorted(self.words, words)
@@ -140,54 +144,59 @@ def commonest(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words, n, own, totals)
 
 
-def train(network: Network, row: np.ndarray, places: np.ndarray, squares: Network) -> None:
-    """Adagrad steps over the places, in place."""
+def train(weights: np.ndarray, squares: np.ndarray, used: np.ndarray, shares: np.ndarray,
+          row: np.ndarray, places: np.ndarray, chance: np.random.Generator) -> None:
+    """Adagrad steps over the places, in place; ``used`` counts how often each row of weights took part."""
+    ends = np.cumsum(shares)
     for i in range(0, len(places), BATCH):
         at = places[i:i + BATCH]
-        layer, _, wrong = network.forward(row, at)
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(len(at)), row[at]] -= 1
-        wrong /= len(at)
-        back = (wrong @ network.outputs.T) * (1 - layer**2)
-        seen = [(row[at + o][:, None] * HIDDEN + np.arange(HIDDEN)).ravel() for o in OFFSETS]
-        inputs = np.stack([np.bincount(s, weights=back.ravel(), minlength=CLASSES * HIDDEN).reshape(CLASSES, HIDDEN) for s in seen])
-        for weights, square, slope in zip(network, squares, (inputs, back.sum(axis=0), layer.T @ wrong, wrong.sum(axis=0))):
-            square += slope**2
-            weights -= RATE * slope / np.sqrt(square + 1e-8)
-
-
-def learn(network: Network, squares: Network, vocabulary: Vocabulary, texts, codes: WordCodes, chance: np.random.Generator) -> int:
-    """Train on every word of the texts once, in random order; gives the number of words."""
+        neighbours, words = used_rows(row, at), OUTPUTS + row[at]
+        noise = OUTPUTS + np.searchsorted(ends, chance.random(NOISE) * ends[-1], side="right")
+        layer, own, other = layer_of(weights, neighbours), weights[words], weights[noise]
+        # How far the network is from taking each word for a real one and the noise for noise.
+        wrong = (1 / (1 + np.exp(np.log(NOISE) - np.einsum("ij,ij->i", layer, own))) - 1)[:, None]
+        taken_in = 1 / (1 + np.exp(np.log(NOISE) - layer @ other.T))
+        back = (wrong * own + taken_in @ other) * (1 - layer**2)
+        rows, where, times = np.unique(np.concatenate([*neighbours, words, noise]), return_inverse=True, return_counts=True)
+        slopes = np.concatenate([*[back] * len(neighbours), wrong * layer, taken_in.T @ layer])
+        cells = (where[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+        slope = np.bincount(cells, weights=slopes.ravel(), minlength=len(rows) * HIDDEN).reshape(-1, HIDDEN)
+        squares[rows] += (slope**2).mean(axis=1)
+        weights[rows] -= RATE * slope / np.sqrt(squares[rows])[:, None]
+        used[rows] += times
+
+
+def learn(weights: np.ndarray, squares: np.ndarray, used: np.ndarray, vocabulary: Vocabulary, texts, codes: WordCodes,
+          chance: np.random.Generator) -> None:
+    """Train on every word of the texts once, in random order."""
     words, lengths = codes_of(texts, codes)
     row, places, _ = spread(vocabulary.find(words)[0], lengths)
-    train(network, row, chance.permutation(places), squares)
-    return len(places)
+    train(weights, squares, used, vocabulary.shares, row, chance.permutation(places), chance)
 
 
-def trained(docs: DataFrame, vocabulary: Vocabulary) -> Network:
-    """The network after all rounds; weights have a fixed size, whatever the corpus."""
-    rng = np.random.default_rng(7)
-    shares = vocabulary.totals + 1
-    network = Network(*[rng.normal(0, 0.1, s).astype(np.float32) for s in list(SHAPES.values())[:3]],
-                      np.log(shares / shares.sum()).astype(np.float32))
+def trained(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The weights after all rounds; they have a fixed size, whatever the corpus."""
+    weights = np.random.default_rng(7).normal(0, 0.1, (ROWS, HIDDEN)).astype(np.float32)
+    weights[OUTPUTS:] = 0
+    squares = np.full(ROWS, 1e-3, dtype=np.float32)
+    names = ["square", *[f"weight_{i}" for i in range(HIDDEN)]]
     for turn in range(ROUNDS):
-        start = network.packed()
-
-        def fit(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
-            own, codes, words, chance = Network.unpacked(start), WordCodes(), 0, np.random.default_rng(11)
-            squares = Network(*[np.full(p.shape, 1e-3, dtype=np.float32) for p in own])
+        def fit(batches: Iterator[pd.DataFrame], weights=weights, squares=squares) -> Iterator[pd.DataFrame]:
+            weights, squares, used = weights.copy(), squares.copy(), np.zeros(ROWS, dtype=np.int64)
+            codes, chance = WordCodes(), np.random.default_rng(11)
             for batch in batches:
-                words += learn(own, squares, vocabulary, batch["text"], codes, chance)
-            if words:
-                yield pd.DataFrame({"place": np.arange(len(start)), "value": own.packed().astype(float), "words": words})
+                learn(weights, squares, used, vocabulary, batch["text"], codes, chance)
+            rows = np.flatnonzero(used)
+            values = np.column_stack([squares, weights])[rows]
+            yield pd.DataFrame({"row": rows, "used": used[rows]} | dict(zip(names, values.T)))
 
         part = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
-        means = (part.mapInPandas(fit, "place long, value double, words long").groupBy("place")
-                 .agg((F.sum(F.col("value") * F.col("words")) / F.sum("words")).alias("value")).collect())
-        for place, value in means:
-            start[place] = value
-        network = Network.unpacked(start)
-    return network
+        means = (part.mapInPandas(fit, ", ".join(["row int, used long", *[f"{n} float" for n in names]])).groupBy("row")
+                 .agg(*[(F.sum(F.col(n) * F.col("used")) / F.sum("used")).alias(n) for n in names]).toPandas())
+        rows, means = means["row"].to_numpy(dtype=np.int64), means[names].to_numpy(dtype=np.float32)
+        weights, squares = weights.copy(), squares.copy()
+        squares[rows], weights[rows] = means[:, 0], means[:, 1:]
+    return weights
 
 
 def log_probabilities(docs: DataFrame) -> DataFrame:
@@ -199,7 +208,7 @@ def log_probabilities(docs: DataFrame) -> DataFrame:
     """
     counts = store(word_counts(docs), "word-counts")
     vocabulary = commonest(counts)
-    network = trained(docs, vocabulary)
+    weights, shares = trained(docs, vocabulary), vocabulary.shares
 
     @F.pandas_udf("n_words long, known double, others array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
@@ -209,7 +218,7 @@ def log_probabilities(docs: DataFrame) -> DataFrame:
         logs = np.log(n / vocabulary.totals[classes])
         for i in range(0, len(places), SCORED):
             at = places[i:i + SCORED]
-            logs[i:i + SCORED] += network.log_probability(row, at)
+            logs[i:i + SCORED] += log_probability(weights, shares, row, at)
         ends = np.cumsum(np.bincount(owner[~known], minlength=len(texts)))
         return pd.DataFrame({"n_words": lengths, "known": np.bincount(owner, weights=logs, minlength=len(texts)),
                              "others": np.split(words[~known], ends[:-1]) if len(texts) else []})

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -38,10 +39,63 @@ def test_word_counts_cover_the_corpus(docs):
 
 def test_every_word_is_a_training_target_once(monkeypatch):
     seen = []
-    monkeypatch.setattr(lm, "train", lambda network, row, places, squares: seen.append((np.flatnonzero(row), np.sort(places))))
+    monkeypatch.setattr(lm, "train", lambda *args: seen.append((np.flatnonzero(args[4]), np.sort(args[5]))))
     vocabulary = lm.Vocabulary(*[np.zeros(1, dtype=np.int64)] * 4)
-    n = lm.learn(None, None, vocabulary, ["a b c d e", None, "f g"], lm.WordCodes(), np.random.default_rng(1))
-    assert n == 7 and len(seen) == 1 and np.array_equal(*seen[0])
+    lm.learn(None, None, None, vocabulary, ["a b c d e", None, "f g"], lm.WordCodes(), np.random.default_rng(1))
+    assert len(seen) == 1 and len(seen[0][0]) == 7 and np.array_equal(*seen[0])
+
+
+def test_scores_equal_a_plain_computation():
+    rng = np.random.default_rng(5)
+    weights, shares = rng.normal(0, 0.3, (lm.ROWS, lm.HIDDEN)), rng.random(lm.CLASSES)
+    text = np.array([0, 0, 5, 9, 7000, 5, 0, 0])
+    for at in range(2, 6):
+        total = [sum(weights[k * lm.CLASSES + text[at + o]][j] for k, o in enumerate([-2, -1, 1, 2])) for j in range(lm.HIDDEN)]
+        layer = [1.0] + [math.tanh(x) for x in total[1:]]
+        gain = sum(x * w for x, w in zip(layer, weights[4 * lm.CLASSES + text[at]]))
+        want = min(0.0, gain + math.log(shares[text[at]]))
+        assert math.isclose(lm.log_probability(weights, shares, text, np.array([at]))[0], want, abs_tol=1e-9)
+
+
+def chains(n, rng):
+    """Made-up texts over 2000 words, each of which fixes the next one."""
+    after = list(range(2000))
+    rng.shuffle(after)
+    for _ in range(n):
+        at, words = rng.randrange(2000), []
+        for _ in range(200):
+            words.append(f"w{at}")
+            at = after[at]
+        yield words
+
+
+def test_neighbours_predict_each_word_of_a_large_vocabulary(spark):
+    rng = random.Random(8)
+    texts = list(chains(2500, rng))
+    for words in texts[::50]:
+        rng.shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["mean_log_probability"] for r in lm.log_probabilities(docs.repartition(2)).collect()}
+    ordered, shuffled = [v for k, v in got.items() if k % 50], [v for k, v in got.items() if k % 50 == 0]
+    by_count = np.log(1 / 2000)
+    assert np.mean(ordered) > by_count + 3.5
+    assert max(shuffled) < by_count < min(ordered)
+
+
+def test_probabilities_of_all_words_sum_to_about_one():
+    rng, codes = random.Random(8), lm.WordCodes()
+    texts = [" ".join(words) for words in chains(1500, rng)]
+    words, n = np.unique(lm.codes_of(texts, codes)[0], return_counts=True)
+    own = 1 + np.arange(len(words))
+    vocabulary = lm.Vocabulary(words, n, own, np.bincount(own, weights=n, minlength=lm.CLASSES))
+    weights = np.random.default_rng(1).normal(0, 0.1, (lm.ROWS, lm.HIDDEN)).astype(np.float32)
+    weights[lm.OUTPUTS:] = 0
+    lm.learn(weights, np.full(lm.ROWS, 1e-3, dtype=np.float32), np.zeros(lm.ROWS, dtype=np.int64), vocabulary, texts, codes,
+             np.random.default_rng(2))
+    row, places, _ = lm.spread(vocabulary.find(lm.codes_of(texts[:5], codes)[0])[0], np.full(5, 200))
+    layer = lm.layer_of(weights, lm.used_rows(row, places))
+    sums = np.exp(layer @ weights[lm.OUTPUTS:].T) @ vocabulary.shares
+    assert 0.5 < np.median(sums) < 1.5
 
 
 def test_rare_words_are_scored_by_their_own_counts(spark, monkeypatch):
