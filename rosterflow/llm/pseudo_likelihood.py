@@ -42,9 +42,9 @@ CLASSES = 1 + COMMON + SHARED
 #: Most words whose counts are sent to every task.
 CARRIED = 2**16
 #: Noise words that each batch of places is told from.
-NOISE = 128
+NOISE = 64
 ROUNDS = 2
-BATCH = 512
+BATCH = 1024
 #: Words scored at once.
 SCORED = 2048
 RATE = 0.2
@@ -52,7 +52,7 @@ RATE = 0.2
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
 #: The weights are one table: the rows for each place of the window, then the output rows.
 OUTPUTS = len(OFFSETS) * CLASSES
-ROWS = OUTPUTS + CLASSES
+ROWS = OUTPUTS + CLASSES  # below 2**16, see train()
 
 
 def used_rows(text: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -61,7 +61,7 @@ def used_rows(text: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def layer_of(weights: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-    layer = np.tanh(sum(weights[rows] for rows in neighbours))
+    layer = np.tanh(sum(weights.take(rows, axis=0) for rows in neighbours))
     layer[:, 0] = 1
     return layer
 
@@ -147,20 +147,21 @@ def commonest(counts: DataFrame) -> Vocabulary:
 def train(weights: np.ndarray, squares: np.ndarray, used: np.ndarray, shares: np.ndarray,
           row: np.ndarray, places: np.ndarray, chance: np.random.Generator) -> None:
     """Adagrad steps over the places, in place; ``used`` counts how often each row of weights took part."""
-    ends = np.cumsum(shares)
+    ends, odds = np.cumsum(shares), np.float32(np.log(NOISE))
     for i in range(0, len(places), BATCH):
         at = places[i:i + BATCH]
         neighbours, words = used_rows(row, at), OUTPUTS + row[at]
         noise = OUTPUTS + np.searchsorted(ends, chance.random(NOISE) * ends[-1], side="right")
-        layer, own, other = layer_of(weights, neighbours), weights[words], weights[noise]
+        layer, own, other = layer_of(weights, neighbours), weights.take(words, axis=0), weights.take(noise, axis=0)
         # How far the network is from taking each word for a real one and the noise for noise.
-        wrong = (1 / (1 + np.exp(np.log(NOISE) - np.einsum("ij,ij->i", layer, own))) - 1)[:, None]
-        taken_in = 1 / (1 + np.exp(np.log(NOISE) - layer @ other.T))
+        wrong = (1 / (1 + np.exp(odds - np.einsum("ij,ij->i", layer, own))) - 1)[:, None]
+        taken_in = 1 / (1 + np.exp(odds - layer @ other.T))
         back = (wrong * own + taken_in @ other) * (1 - layer**2)
-        rows, where, times = np.unique(np.concatenate([*neighbours, words, noise]), return_inverse=True, return_counts=True)
+        rows = np.concatenate([*neighbours, words, noise])
         slopes = np.concatenate([*[back] * len(neighbours), wrong * layer, taken_in.T @ layer])
-        cells = (where[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-        slope = np.bincount(cells, weights=slopes.ravel(), minlength=len(rows) * HIDDEN).reshape(-1, HIDDEN)
+        order = np.argsort(rows.astype(np.uint16), kind="stable")  # sorts short numbers by radix
+        rows, starts, times = np.unique(rows[order], return_index=True, return_counts=True)
+        slope = np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
         squares[rows] += (slope**2).mean(axis=1)
         weights[rows] -= RATE * slope / np.sqrt(squares[rows])[:, None]
         used[rows] += times
