@@ -42,7 +42,7 @@ CLASSES = 1 + COMMON + SHARED
 #: Most words whose counts are sent to every task.
 CARRIED = 2**16
 #: Noise words that each batch of places is told from.
-NOISE = 64
+NOISE = 128
 ROUNDS = 2
 BATCH = 1024
 #: Words scored at once.
@@ -144,6 +144,17 @@ def commonest(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words, n, own, totals)
 
 
+def untrained() -> tuple[np.ndarray, np.ndarray]:
+    """Starting weights, and the sums of squared slopes by which Adagrad shortens the steps of each row."""
+    weights = np.random.default_rng(7).normal(0, 0.1, (ROWS, HIDDEN)).astype(np.float32)
+    weights[OUTPUTS:] = 0
+    squares = np.full(ROWS, 1e-3, dtype=np.float32)
+    # A noise word answers for many places at once. Its long slopes must count in full against
+    # the short ones of real words, or the probabilities of rare words add up to more than 1.
+    squares[OUTPUTS:] = (BATCH / NOISE)**2
+    return weights, squares
+
+
 def train(weights: np.ndarray, squares: np.ndarray, used: np.ndarray, shares: np.ndarray,
           row: np.ndarray, places: np.ndarray, chance: np.random.Generator) -> None:
     """Adagrad steps over the places, in place; ``used`` counts how often each row of weights took part."""
@@ -177,9 +188,7 @@ def learn(weights: np.ndarray, squares: np.ndarray, used: np.ndarray, vocabulary
 
 def trained(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """The weights after all rounds; they have a fixed size, whatever the corpus."""
-    weights = np.random.default_rng(7).normal(0, 0.1, (ROWS, HIDDEN)).astype(np.float32)
-    weights[OUTPUTS:] = 0
-    squares = np.full(ROWS, 1e-3, dtype=np.float32)
+    weights, squares = untrained()
     names = ["square", *[f"weight_{i}" for i in range(HIDDEN)]]
     for turn in range(ROUNDS):
         def fit(batches: Iterator[pd.DataFrame], weights=weights, squares=squares) -> Iterator[pd.DataFrame]:
