@@ -52,7 +52,7 @@ def test_old_files_are_read_by_the_stream(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
 
     def run():
-        stream = monitors.daily_volume(read_landing(spark, landing))
+        stream = monitors.delivery_sizes(read_landing(spark, landing))
         monitors.run_to_table(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
         return spark.read.parquet(str(tmp_path / "out")).agg(F.sum("lines")).first()[0]
 

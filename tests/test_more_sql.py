@@ -61,7 +61,7 @@ def landing(tmp_path_factory, odd):
 @pytest.mark.parametrize("name,build,transform", [
     ("drop_arrival_monitor", monitors.arrival_summary, None),
     ("late_files", monitors.drop_deliveries, monitors.late_deliveries),
-    ("daily_drop_volume", monitors.daily_volume, None),
+    ("daily_drop_volume", monitors.delivery_sizes, monitors.daily_volume),
 ])
 def test_stream_monitors_match_sql(spark, odd, landing, tmp_path, name, build, transform):
     out = str(tmp_path / "out")
