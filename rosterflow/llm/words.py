@@ -56,12 +56,29 @@ class Memory(dict):
         try:
             return b"".join(map(self.__getitem__, words))
         except KeyError:
-            found = {w: self.get(w, self.older.get(w)) for w in words}
-            new = learn([w for w, result in found.items() if result is None])
-            found.update(new)
-            for word, result in new.items():
-                self.keep(word, result)
-            return b"".join(map(found.__getitem__, words))
+            absent = {w for w in words if w not in self}
+            found = {w: self.older[w] for w in absent if w in self.older}
+            found |= learn([w for w in absent if w not in found])
+            self.update(found)
+            results = b"".join(map(self.__getitem__, words))
+            self.settle(found)
+            return results
+
+    def settle(self, found: dict) -> None:
+        """Count the bytes of results just added, and take back what may not stay."""
+        short = {w: result for w, result in found.items() if len(w) <= self.longest}
+        size = self.ENTRY * len(short) + sum(map(len, short)) + sum(map(len, short.values()))
+        if self.used + size <= self.half:
+            self.used += size
+            for word in found.keys() - short.keys():
+                del self[word]
+            return
+        for word in found:
+            del self[word]
+        if size <= self.half:
+            self.older, self.used = dict(self), size
+            self.clear()
+            self.update(short)
 
 
 class WordCodes(Memory):

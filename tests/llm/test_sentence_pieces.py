@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -61,3 +62,20 @@ def test_memory_stays_within_its_limit():
         assert memory.joined(words, learn) == "".join(words).encode()
         assert (len(memory) + len(memory.older)) * Memory.ENTRY <= 100_000 and "x" * 5000 not in memory
     assert "again" in memory or "again" in memory.older
+
+
+def test_results_stay_right_while_the_memory_forgets():
+    # Made-up words; the memory has room for a few of them only, or not even for one text.
+    asked, rng = [], random.Random(6)
+
+    def learn(words):
+        asked.extend(words)
+        return {w: f"<{w}>".encode() for w in words}
+
+    for limit in (500, 5_000, 1_000_000):
+        memory = Memory(limit, longest=8)
+        for _ in range(300):
+            words = [f"w{int(rng.paretovariate(0.6))}"[:20] for _ in range(rng.randrange(12))] + ["long" * 5]
+            assert memory.joined(words, learn) == "".join(f"<{w}>" for w in words).encode()
+            assert (len(memory) + len(memory.older)) * memory.ENTRY <= limit and memory.used <= memory.half
+            assert "long" * 5 not in memory
