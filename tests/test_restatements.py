@@ -2,7 +2,11 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from rosterflow import jobs
+from rosterflow.plans.drops import merge_and_expire, merge_drop_persons
+from rosterflow.plans.pipelines import PERSON_COLUMNS
 from rosterflow.sources.snapshots import read_snapshot, stored_versions
 from tests.oracle import assert_matches, read_sql
 
@@ -26,3 +30,31 @@ def test_old_versions_go_and_kept_ones_stay_readable(spark, sf001, tmp_path):
     merged = jobs.merge_drop_persons(spark, sf001)
     newest = read_snapshot(spark, table)
     assert newest.select(merged.columns).exceptAll(merged).isEmpty() and newest.count() == merged.count()
+
+
+def test_versions_share_the_rows_that_no_drop_changed(spark, tmp_path):
+    """People 0 to 49, then three drops; each version equals the merges up to it."""
+    def people(ids, made):
+        rows = spark.createDataFrame([(i,) for i in ids], "row_key string")
+        given = {"created_at": made, "home_unit": f"unit of {made}"}
+        return rows.select("row_key", *[F.lit(given.get(c)).cast("string").alias(c) for c in PERSON_COLUMNS[1:]])
+
+    master = people([f"{i:02d}" for i in range(50)] + [None], "first")
+    loads = {"a": ["03", "60"], "b": ["60", "04", None], "c": ["03", "70"]}
+    order = spark.sql("SELECT * FROM VALUES ('a', TIMESTAMP_NTZ'2026-01-01', 1), ('b', TIMESTAMP_NTZ'2026-01-02', 2), "
+                      "('c', TIMESTAMP_NTZ'2026-01-03', 3) AS t(drop_id, completed_at, load_order)")
+    drops = None
+    for name, ids in loads.items():
+        rows = people(ids, name).withColumns({"drop_id": F.lit(name), "line_no": F.lit(1)})
+        drops = rows if drops is None else drops.unionByName(rows)
+    drops = drops.join(order.drop("load_order"), "drop_id")
+    table = str(tmp_path / "people")
+    got = merge_and_expire(master, drops, order, table).orderBy("version").collect()
+    assert [tuple(r) for r in got] == [(0, None, 50, True), (1, "a", 51, True), (2, "b", 51, True), (3, "c", 52, True)]
+    merged = master
+    for number, name in enumerate([None, *loads], start=1):
+        if name:
+            merged = merge_drop_persons(merged, drops.filter(F.col("drop_id") == name))
+        found = stored_versions(spark, table, [number]).select(PERSON_COLUMNS)
+        assert sorted(map(str, found.collect())) == sorted(map(str, merged.select(PERSON_COLUMNS).collect()))
+    assert spark.read.parquet(f"{table}/version=*").count() == master.count() + drops.count()
