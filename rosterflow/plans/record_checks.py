@@ -23,8 +23,8 @@ DATE_LENGTHS = (4, 6, 8)
 
 
 def digest(*cols: Column) -> Column:
-    """A key for rows; NULL and empty text differ."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    """A key of 16 bytes for rows; NULL and empty text differ."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256)), 1, 16)
 
 
 def duplicate_appointments(appointments: DataFrame) -> DataFrame:
@@ -33,30 +33,32 @@ def duplicate_appointments(appointments: DataFrame) -> DataFrame:
 
     Rows are not compared in pairs. A row knows which columns are filled in it and in
     other rows of its person and unit; two rows match when they agree in the columns that
-    both fill, so those values make a key that matching rows share.
+    both fill, so those values make a key that matching rows share. Repeats and columns are
+    found by short digests; whole rows move once, to those of their person and unit.
     """
     same = ["person_id", "unit_name"]
     others = [c for c in appointments.columns if c not in same]
-    rows = appointments.groupBy(*appointments.columns).agg(F.count(F.lit(1)).alias("n"))
-    exact = rows.groupBy("unit_name").agg(F.sum(F.col("n") - 1).alias("exact_repeats"))
-
     filled = reduce(lambda a, b: a.bitwiseOR(b), [
         F.when(F.coalesce(F.col(c), F.lit("")) != "", F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
         for i, c in enumerate(others)])
-    rows = rows.drop("n").withColumn("filled", filled).withColumn("group", digest(*map(F.col, same)))
+    group = digest(*map(F.col, same)).alias("group")
+    rows = (appointments.select("unit_name", digest(*map(F.col, appointments.columns)).alias("row"), group, filled.alias("filled"))
+            .groupBy("row", "group", "filled", "unit_name").agg(F.count(F.lit(1)).alias("n")))
+    exact = rows.groupBy("unit_name").agg(F.sum(F.col("n") - 1).alias("exact_repeats"))
+
     shapes = (rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.collect_set("filled").alias("shapes"))
               .filter("n > 1").drop("n"))
-    pairs = (rows.withColumn("row", digest(*map(F.col, appointments.columns))).join(shapes, "group")
-             .withColumn("shape", F.explode("shapes")))
+    pairs = (appointments.withColumn("group", group).join(shapes, "group").withColumn("filled", filled)
+             .withColumn("row", F.xxhash64(digest(*map(F.col, appointments.columns)))).withColumn("shape", F.explode("shapes")))
     both = F.col("filled").bitwiseAND(F.col("shape"))
     values = [F.when(both.bitwiseAND(F.lit(1 << i)) != 0, F.col(c)).alias(c) for i, c in enumerate(others)]
     keyed = pairs.select("unit_name", "row", "filled", digest(
         F.col("group"), F.least("filled", "shape").alias("__low"), F.greatest("filled", "shape").alias("__high"),
         *values).alias("key"), (F.col("filled") == F.col("shape")).alias("alike"))
-    # Between rows with the same columns filled, any second row is a match; else it takes one of each shape.
-    matched = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("filled").alias("lo"),
-                                        F.max("filled").alias("hi"), F.first("alike").alias("alike"))
-               .filter("(alike AND n > 1) OR lo < hi").select("key"))
+    # Between rows with the same columns filled, any other row is a match; else it takes one of each shape.
+    matched = (keyed.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.min("filled").alias("lo"),
+                                        F.max("filled").alias("hi"), F.max("alike").alias("alike"))
+               .filter("(alike AND first < last) OR lo < hi").select("key"))
     near = (keyed.join(matched, "key", "left_semi").select("unit_name", "row").distinct()
             .groupBy("unit_name").agg(F.count(F.lit(1)).alias("near_repeats")))
     near = near.withColumnRenamed("unit_name", "__unit")

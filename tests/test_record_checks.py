@@ -27,6 +27,12 @@ def test_blank_fields_match_anything_but_not_through_a_third_row(spark):
     assert {tuple(r) for r in duplicate_appointments(df).collect()} == {("u", 1, 5), (None, 0, 2)}
 
 
+def test_rows_are_not_grouped_by_all_their_columns(spark, odd):
+    plan = duplicate_appointments(spark.read.parquet(f"{odd}/appointments.parquet"))._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanged and not any("primary_post" in line for line in exchanged)
+
+
 def test_person_versions_end_in_the_merged_master(spark, odd):
     versions = [r.asDict() for r in jobs.person_versions(spark, odd).collect()]
     record = list(versions[0])[5:]
