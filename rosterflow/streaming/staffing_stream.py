@@ -53,7 +53,7 @@ def process_report_batch(ctx: ReportStream, batch: DataFrame, batch_id: int) ->
     cal = ctx.calendar()
     (batch.groupBy("drop_id", "file_name").agg(F.min("arrived_at").alias("first_arrival"))
      .write.mode("overwrite").parquet(f"{state}/deliveries/batch={batch_id}"))
-    (batch.filter(F.col("file_name") == "A02.csv")
+    (batch.filter(F.col("file_name") == "A02.csv").hint("rebalance", "drop_id")
      .write.mode("overwrite").partitionBy("drop_id").parquet(f"{state}/a02/batch={batch_id}"))
     if _read(spark, f"{state}/base_events") is None:
         dated = staffing.dated_appointments(ctx.appointments, ctx.units)
@@ -70,11 +70,9 @@ def process_report_batch(ctx: ReportStream, batch: DataFrame, batch_id: int) ->
         lines = unique_lines(a02.filter(F.col("drop_id").isin(new_ids)).drop("batch"))
         rows = extract_rows(data_lines(lines), "A02.csv")
         dated = staffing.dated_appointments(rows, ctx.units)
-        # Events per drop, so rewriting one drop's folder is idempotent.
-        per_drop = dated.select("drop_id", *[c for c in dated.columns if c != "drop_id"])
-        for drop_id in new_ids:
-            ev = staffing.appointment_events(per_drop.filter(F.col("drop_id") == drop_id), cal)
-            ev.write.mode("overwrite").parquet(f"{state}/events/drop_id={drop_id}")
+        # A folder per drop, so that loading a drop again replaces its events.
+        (staffing.appointment_events(dated, cal, ["drop_id", "unit_code"]).hint("rebalance", "drop_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("drop_id").parquet(f"{state}/events"))
     base = spark.read.parquet(f"{state}/base_events").select("unit_code", "idx", "d", "arrivals", "departures")
     extra = _read(spark, f"{state}/events", EVENTS_SCHEMA + ", drop_id string")
     # Events are stored for complete drops only; a replayed drop has replaced its own.
