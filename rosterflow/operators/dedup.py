@@ -14,9 +14,12 @@ def greatest_per_key(df: DataFrame, key: str, columns: list[str] | None = None)
     a key repeated a million times costs one row per map task, not one task.
     """
     columns = columns or df.columns
-    packed = F.struct(*[F.col(c) for c in columns])
-    best = df.groupBy(key).agg(F.max(packed).alias("__best"))
-    return best.select(*[F.col("__best")[c].alias(c) for c in columns])
+    # Rows compared have the same key, so it is not shuffled a second time with the values.
+    values = [c for c in columns if c != key]
+    if not values:
+        return df.select(*columns).distinct()
+    best = df.groupBy(key).agg(F.max(F.struct(*values)).alias("__best"))
+    return best.select(*[F.col(c) if c == key else F.col("__best")[c].alias(c) for c in columns])
 
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str], columns: list[str],
