@@ -12,7 +12,10 @@ dominates. Best fit, longest first, packs the rest.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
@@ -24,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterflow.llm.ranks import numbered
 from rosterflow.llm.words import Memory
@@ -32,8 +36,12 @@ from rosterflow.session import store
 CAPACITY = 4096
 #: Token that ends every document.
 END_ID = 1
-#: A special token of the tokenizer.
-SEPARATOR = "<|startoftext|>"
+#: How the tokenizer cuts lower-case text into parts.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same for text that has only Latin letters, digits, ASCII signs and white space.
+PARTS = re.compile(r"[a-zß-öø-ɏ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^a-zß-öø-ɏ0-9\x09-\x0D\x20]+")
+LETTERS = re.compile("[a-zß-öø-ɏ]+")
+PLAIN = re.compile(r"[\x09-\x0D\x20-~ß-öø-ɏ]*")
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: array<int>>>"
 
 
@@ -160,33 +168,57 @@ def solve(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return plan
 
 
-class WordIds:
+class WordIds(Memory):
     """Token ids of text between spaces, as packed 32-bit numbers, remembered while they fit.
 
     The tokenizer drops white space and joins nothing across it, so the ids of a text
-    are those of its words in a row.
+    are those of its words in a row. In Latin script these are cut further, into the parts
+    that the tokenizer encodes one by one, as far fewer of them are new.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core belongs to one task
-        self.tokenizer, self.memory = Tokenizer.from_file(path), Memory()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, rules = self.tokenizer.model, self.tokenizer.to_str()
+        self.known_rules = all(json.dumps(r) in rules for r in (SPLIT, "Lowercase", "ByteLevel"))
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
+        # The model's own signs for the bytes of each letter.
+        signs = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = {c: signs.pre_tokenize_str(chr(c))[0][0] for c in range(0x21, 0x250) if PLAIN.fullmatch(chr(c))}
 
     def of(self, text: str) -> bytes:
-        return self.memory.joined(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "), self.learn)
-
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        # One call encodes all, with a token between them; words that hold its name go alone.
-        apart = [w for w in words if SEPARATOR not in w]
-        ids = self.encode(f" {SEPARATOR} ".join(apart))
-        ends = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(SEPARATOR)), len(ids)).tolist()
-        raw, start, out = ids.tobytes(), 0, {}
-        for word, end in zip(apart, ends):
-            out[word] = raw[4 * start:4 * end]
-            start = end + 1
-        return out | {word: self.encode(word).tobytes() for word in words if SEPARATOR in word}
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        parts = self.cut(text)
+        if parts is None:
+            parts = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return b"".join(map(self.__getitem__, parts))
+
+    def cut(self, text: str) -> list[str] | None:
+        """The parts of a text in Latin script; None for other texts and those with special tokens."""
+        low = text.lower()
+        if self.known_rules and PLAIN.fullmatch(low) and not self.special.search(text):
+            return PARTS.findall(low)
+        return None
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self.keep(word, ids)
+        return ids
+
+    def encode(self, word: str) -> bytes:
+        parts = [word] if self.known_rules and LETTERS.fullmatch(word) and not self.special.search(word) else self.cut(word)
+        if parts is None:
+            return packed_ids(self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+        if parts == [word]:
+            return packed_ids([t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.signs))])
+        return b"".join(map(self.__getitem__, parts))
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache

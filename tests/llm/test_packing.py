@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rosterflow.llm.packing import pack, sequences, solve
+from rosterflow.llm.packing import WordIds, pack, sequences, solve
 from tests.llm.conftest import texts_of
 
 CAPACITY = 4096
@@ -37,6 +37,24 @@ def test_every_token_has_its_place(which, request, tokenizers_dir):
     assert len(places) <= -(-tokens // CAPACITY) + 1
 
 
+def test_ids_of_parts_are_those_of_the_whole_text(tokenizers_dir):
+    words, rng = WordIds(os.path.join(tokenizers_dir, "word_bpe_49k.json")), random.Random(3)
+    # Random text made up for the test, from Latin signs alone up to other scripts and special tokens.
+    signs = [*"abStTdDrRevEmlL''.,!?<|>_-019 \t\n\r\x0b\x0c", *"éÉßÅñøıȺ", "<|startoftext|>", "<|endoftext|>", "e\u0301",
+             *"\x00\x1c\x85\xa0\u2028ſµªº²½ÇΣς\u212a中文’😀\u0130"]
+    for i in range(6000):
+        text = "".join(rng.choices(signs[:(32, 40, None)[i % 3]], k=rng.randint(0, 14)))
+        want = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.of(text), dtype="<u4").tolist() == want, ascii(text)
+
+
+def test_new_words_of_known_parts_need_no_encoding(tokenizers_dir):
+    words = WordIds(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    known = [words.of(part) for part in ("river", ",", "été")]
+    words.tokenizer = words.model = None
+    assert words.of("River, Été,") == known[0] + known[1] + known[2] + known[1]
+
+
 def best_fit_decreasing(sizes, capacity):
     free = []
     for size in sorted(sizes, reverse=True):
