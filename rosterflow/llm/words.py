@@ -81,18 +81,11 @@ class Memory(dict):
             self.update(short)
 
 
-class WordCodes(Memory):
-    """64-bit code of each word, remembered for words seen before."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = self.older.get(word)
-        if code is None:
-            code = xxhash.xxh3_64_intdigest(word)
-        self.keep(word, code)
-        return code
+class WordCodes:
+    """64-bit code of each word. Working one out takes less time than remembering it."""
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
