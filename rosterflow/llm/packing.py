@@ -40,7 +40,8 @@ END_ID = 1
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same for text that has only Latin letters, digits, ASCII signs and white space.
 PARTS = re.compile(r"[a-zß-öø-ɏ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^a-zß-öø-ɏ0-9\x09-\x0D\x20]+")
-LETTERS = re.compile("[a-zß-öø-ɏ]+")
+#: Small letters alone; beyond these, small and capital letters alternate.
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
 PLAIN = re.compile(r"[\x09-\x0D\x20-~ß-öø-ɏ]*")
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long, ids: array<int>>>"
 
